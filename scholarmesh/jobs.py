@@ -82,3 +82,99 @@ def unlinked_researchers(spark, root):
 
 def top_hit_links(spark, root):
     return linking.top_hit_links(_t(spark, root))
+
+
+# Profile discovery -----------------------------------------------------------
+
+from scholarmesh.plans import discovery
+from scholarmesh.sources.sinks import append_rows, table_exists
+
+
+def _stored_lookup_path(spark: SparkSession) -> str:
+    return f"{output_root(spark)}/institution_lookup"
+
+
+def refresh_institution_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Extend the stored institution lookup with unseen employers.
+
+    The stored table lives in the output folder; on first use it is seeded with
+    the snapshot's lookup.  Only new keys are appended; stored rows are never
+    rewritten.  Returns stored rows (is_new false) plus the appended rows."""
+    t = _t(spark, root)
+    path = _stored_lookup_path(spark)
+    if not table_exists(spark, path):
+        t.institution_lookup.select("institution_key", "institution_id", "status").write.parquet(path)
+    stored = spark.read.parquet(path)
+    result = overwrite_table(discovery.refresh_institution_lookup(t, stored),
+                             f"{output_root(spark)}/runs/lookup_refresh")
+    append_rows(result.where("is_new").drop("is_new"), path)
+    return result
+
+
+def discover_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Tiered profile discovery; refreshes the stored lookup first, then
+    overwrites the profile matches table."""
+    t = _t(spark, root)
+    lookup = refresh_institution_lookup(spark, root).drop("is_new")
+    return overwrite_table(discovery.discover_profiles(t, lookup, reuse=True), f"{output_root(spark)}/profile_matches")
+
+
+def compile_researchers(spark, root):
+    t = _t(spark, root)
+    return discovery.compile_researchers(t, discovery.discover_profiles(t, reuse=True))
+
+
+def compiled_preview(spark, root):
+    return discovery.compiled_preview(_t(spark, root))
+
+
+def search_name_keys(spark, root):
+    return discovery.search_name_keys(_t(spark, root))
+
+
+def clean_institution_names(spark, root):
+    return discovery.clean_institution_names(_t(spark, root))
+
+
+def unicode_name_keys(spark, root):
+    return discovery.unicode_name_keys(_t(spark, root))
+
+
+def name_search_candidates(spark, root):
+    return discovery.name_search_candidates(_t(spark, root))
+
+
+def namesake_counts(spark, root):
+    return discovery.namesake_counts(_t(spark, root))
+
+
+def name_compatibility(spark, root):
+    return discovery.name_compatibility(_t(spark, root))
+
+
+def resolve_institutions(spark, root):
+    return discovery.resolve_institutions(_t(spark, root))
+
+
+def stale_institution_lookup(spark, root):
+    return discovery.stale_institution_lookup(_t(spark, root))
+
+
+def exact_name_matches(spark, root):
+    return discovery.Discovery(_t(spark, root)).exact()
+
+
+def institution_matches(spark, root):
+    return discovery.Discovery(_t(spark, root)).institution()
+
+
+def anchor_profiles(spark, root):
+    return discovery.Discovery(_t(spark, root)).anchors()
+
+
+def topic_matches(spark, root):
+    return discovery.Discovery(_t(spark, root)).topic()
+
+
+def flatten_author_profiles(spark, root):
+    return discovery.flatten_author_profiles(_t(spark, root))
