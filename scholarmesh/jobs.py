@@ -178,3 +178,86 @@ def topic_matches(spark, root):
 
 def flatten_author_profiles(spark, root):
     return discovery.flatten_author_profiles(_t(spark, root))
+
+
+# Crosswalk and bibliography --------------------------------------------------
+
+from scholarmesh.plans import bibliography, crosswalk
+from scholarmesh.sources.exports import ResearcherExport
+
+
+def crosswalk_export(spark: SparkSession) -> ResearcherExport:
+    return ResearcherExport(spark, f"{output_root(spark)}/crosswalk", {"rows": crosswalk.CROSSWALK_SCHEMA})
+
+
+def bibliography_export(spark: SparkSession) -> ResearcherExport:
+    return ResearcherExport(spark, f"{output_root(spark)}/bibliography",
+                            {"summary": bibliography.SUMMARY_SCHEMA, "works": bibliography.DETAILS_SCHEMA})
+
+
+def build_crosswalk(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    """Crosswalk export: writes pending researchers, then reads back through the manifest."""
+    export = crosswalk_export(spark)
+    crosswalk.write_crosswalk(_t(spark, root), export, rebuild)
+    return export.read("rows")
+
+
+def bibliography_summary(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    """Bibliography export (summary and works tables per researcher) read back through the manifest."""
+    t = _t(spark, root)
+    export = bibliography_export(spark)
+    bibliography.write_bibliography(t, crosswalk.build_crosswalk(t), export, rebuild)
+    return export.read("summary")
+
+
+def bibliography_details(spark: SparkSession, root: str) -> DataFrame:
+    """Works of every surname-checked profile; written as the per-researcher works table."""
+    t = _t(spark, root)
+    export = bibliography_export(spark)
+    bibliography.write_bibliography(t, crosswalk.build_crosswalk(t), export, False)
+    return export.read("works")
+
+
+def surname_checked_profiles(spark, root):
+    t = _t(spark, root)
+    return bibliography.surname_checked_profiles(t, crosswalk.build_crosswalk(t))
+
+
+def matched_names(spark, root):
+    t = _t(spark, root)
+    return bibliography.matched_names(bibliography.surname_checked_profiles(t, crosswalk.build_crosswalk(t)))
+
+
+def researchers_from_filenames(spark, root):
+    return crosswalk.researchers_from_filenames(_t(spark, root).publication_lists)
+
+
+def clean_publication_lists(spark, root):
+    return crosswalk.clean_publication_lists(_t(spark, root).publication_lists)
+
+
+def publication_list_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """List rows that cannot enter the crosswalk; written to the list quarantine table."""
+    return overwrite_table(crosswalk.publication_list_rejects(_t(spark, root).publication_lists),
+                           f"{output_root(spark)}/quarantine/publication_lists")
+
+
+def parse_author_text(spark, root):
+    return crosswalk.parse_author_text(_t(spark, root))
+
+
+def locate_index_positions(spark, root):
+    return crosswalk.locate_index_positions(_t(spark, root))
+
+
+def align_positions(spark, root):
+    return crosswalk.align_positions(_t(spark, root))
+
+
+def export_labels(spark, root):
+    return crosswalk.export_labels(_t(spark, root).publication_lists)
+
+
+def expand_coauthors(spark: SparkSession, root: str) -> DataFrame:
+    """Co-author expansion of the publication lists; overwrites the co-author table."""
+    return overwrite_table(crosswalk.expand_coauthors(_t(spark, root)), f"{output_root(spark)}/coauthors")

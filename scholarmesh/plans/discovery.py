@@ -24,6 +24,7 @@ from scholarmesh.functions.identifiers import (
 from scholarmesh.functions.names import token_list, tokens, unicode_name_key
 from scholarmesh.operators.matching import names_compatible
 from scholarmesh.operators.search import containment_hits, top_k
+from scholarmesh.session import materialize
 from scholarmesh.sources.tables import Tables
 
 MAX_CANDIDATES = 25
@@ -201,7 +202,7 @@ class Discovery:
         compat = name_compatibility(t, cand)
         cand = cand.join(compat, ["researcher_id", "author_id"], "left")
         if reuse:
-            cand = cand.checkpoint(eager=True)
+            cand = materialize(cand)
         self.candidates = cand
 
     def exact(self) -> DataFrame:

@@ -37,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "scholarmesh",
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = "16g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -90,6 +92,15 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a plan forks (one intermediate feeding several outputs); the
+    written copy survives executor loss, unlike a cached or local copy."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for code that must touch the local file system."""
     if path.startswith("file://"):
