@@ -261,3 +261,34 @@ def export_labels(spark, root):
 def expand_coauthors(spark: SparkSession, root: str) -> DataFrame:
     """Co-author expansion of the publication lists; overwrites the co-author table."""
     return overwrite_table(crosswalk.expand_coauthors(_t(spark, root)), f"{output_root(spark)}/coauthors")
+
+
+# Index harvest ---------------------------------------------------------------
+
+from scholarmesh.plans import index_harvest
+from scholarmesh.sources.sinks import csv_export
+
+
+def harvest_index_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Index harvest exported as a CSV folder with a header (nothing written when
+    no researcher is found); returns the harvested rows."""
+    rows = overwrite_table(index_harvest.harvest_index_profiles(_t(spark, root)),
+                           f"{output_root(spark)}/runs/index_harvest")
+    csv_export(rows, f"{output_root(spark)}/index_profiles_csv")
+    return rows
+
+
+def flatten_index_authors(spark, root):
+    return index_harvest.flatten_index_authors(_t(spark, root))
+
+
+def index_author_search(spark, root):
+    return index_harvest.index_author_search(_t(spark, root))
+
+
+def index_document_counts(spark, root):
+    return index_harvest.index_document_counts(_t(spark, root))
+
+
+def index_harvest_totals(spark, root):
+    return index_harvest.index_harvest_totals(_t(spark, root))
