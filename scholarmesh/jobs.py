@@ -8,6 +8,7 @@ folder (see :func:`scholarmesh.session.output_root`) and return what was written
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarmesh.plans import linking
 from scholarmesh.session import output_root
@@ -292,3 +293,117 @@ def index_document_counts(spark, root):
 
 def index_harvest_totals(spark, root):
     return index_harvest.index_harvest_totals(_t(spark, root))
+
+
+# Roll-ups over matched profiles, collaboration and validation ---------------
+
+from scholarmesh.plans import analytics, quality
+from scholarmesh.session import materialize
+
+WORKS_EXPORT_SCHEMA = ("researcher_key string, researcher_id bigint, author_id bigint, work_id bigint, "
+                       "title string, doi string, publication_year int, type string, cited_by_count bigint")
+
+
+def _matches(t: Tables) -> DataFrame:
+    return materialize(discovery.discover_profiles(t, reuse=True))
+
+
+def _works(t: Tables, matches: DataFrame) -> DataFrame:
+    return materialize(analytics.list_researcher_works(t, matches))
+
+
+def list_researcher_works(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    """Works of every matched profile, written grouped by researcher into a
+    bucketed folder with a manifest row per matched researcher (also those
+    without works); returns the rows read back through the manifest."""
+    t = _t(spark, root)
+    matches = _matches(t)
+    works = _works(t, matches).withColumn("researcher_key", F.col("researcher_id").cast("string"))
+    manifest = analytics.researcher_export_manifest(matches, works).select(
+        F.col("researcher_id").cast("string").alias("researcher_key"), "title")
+    export = ResearcherExport(spark, f"{output_root(spark)}/researcher_works", {"rows": WORKS_EXPORT_SCHEMA})
+    export.write({"rows": works}, manifest, "rows", rebuild=rebuild, include_empty=True)
+    return export.read("rows").select(*analytics.WORK_COLUMNS)
+
+
+def researcher_export_manifest(spark, root):
+    t = _t(spark, root)
+    matches = _matches(t)
+    return analytics.researcher_export_manifest(matches, analytics.list_researcher_works(t, matches))
+
+
+def researcher_yearly_output(spark, root):
+    t = _t(spark, root)
+    return analytics.researcher_yearly_output(analytics.list_researcher_works(t, _matches(t)))
+
+
+def researcher_h_index(spark, root):
+    t = _t(spark, root)
+    return analytics.researcher_h_index(analytics.list_researcher_works(t, _matches(t)))
+
+
+def profile_overlap(spark, root):
+    t = _t(spark, root)
+    return analytics.profile_overlap(analytics.list_researcher_works(t, _matches(t)))
+
+
+def field_output(spark, root):
+    t = _t(spark, root)
+    matches = _matches(t)
+    return analytics.field_output(analytics.list_researcher_works(t, matches), matches)
+
+
+def institution_output(spark, root):
+    return analytics.institution_output(_t(spark, root))
+
+
+def coauthor_counts(spark, root):
+    t = _t(spark, root)
+    return analytics.coauthor_counts(t, _matches(t))
+
+
+def researcher_collaborations(spark, root):
+    t = _t(spark, root)
+    return analytics.researcher_collaborations(analytics.list_researcher_works(t, _matches(t)))
+
+
+def coauthor_reach(spark, root):
+    t = _t(spark, root)
+    return analytics.coauthor_reach(t, materialize(linking.link_by_doi(t)))
+
+
+def approx_coauthor_counts(spark, root):
+    return analytics.approx_coauthor_counts(_t(spark, root))
+
+
+def approx_citation_quantiles(spark, root):
+    return analytics.approx_citation_quantiles(_t(spark, root))
+
+
+def author_clusters(spark, root):
+    t = _t(spark, root)
+    return analytics.author_clusters(t, _matches(t))
+
+
+def cross_source_agreement(spark, root):
+    t = _t(spark, root)
+    cw = materialize(crosswalk.build_crosswalk(t))
+    return analytics.cross_source_agreement(t, cw, _matches(t))
+
+
+def duplicate_doi_works(spark, root):
+    return quality.duplicate_doi_works(_t(spark, root))
+
+
+def catalog_doi_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Works whose DOI cannot serve as a join key; written to the works quarantine table."""
+    return overwrite_table(quality.catalog_doi_rejects(_t(spark, root)), f"{output_root(spark)}/quarantine/works")
+
+
+def orphan_authorships(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of the work-author relation; written to the validation table."""
+    return overwrite_table(quality.orphan_authorships(_t(spark, root)), f"{output_root(spark)}/validation/authorships")
+
+
+def profile_counter_drift(spark, root):
+    return quality.profile_counter_drift(_t(spark, root))
