@@ -122,3 +122,22 @@ def export_label(file_name: Column) -> Column:
     stem = file_stem(file_name)
     label = F.regexp_replace(stem, r"_[^_]*$", "")
     return F.translate(label, "/\\", "__")
+
+
+def decimal_text(value: Column) -> Column:
+    """A DOUBLE as plain decimal text with at least one fractional digit
+    ('11.0', '0.00055'): Spark's shortest text form, with its exponent
+    notation ('5.5E-4', '1.2E7') expanded."""
+    s = value.cast("string")
+    mant = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).try_cast("int")
+    neg = mant.startswith("-")
+    digits = F.regexp_replace(F.regexp_replace(mant, "-", ""), r"\.", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    int_part = F.rpad(F.substring(digits, 1, exp + 1), exp + 1, "0")
+    frac = F.substring(digits, exp + 2, 400)
+    large = F.concat(int_part, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
+    body = F.when(exp < 0, small).otherwise(large)
+    body = F.regexp_replace(body, r"(\.[0-9]*?[0-9])0+$", "$1")
+    expanded = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
+    return F.when(F.instr(s, "E") > 0, expanded).otherwise(s)

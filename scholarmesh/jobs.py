@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarmesh.plans import linking
-from scholarmesh.session import output_root
+from scholarmesh.session import output_root, work_dir
 from scholarmesh.sources.sinks import overwrite_table
 from scholarmesh.sources.tables import Tables
 
@@ -37,6 +37,10 @@ def roster_rejects(spark: SparkSession, root: str) -> DataFrame:
     return overwrite_table(linking.roster_rejects(_t(spark, root)), f"{output_root(spark)}/quarantine/roster")
 
 
+def folded_names(spark, root):
+    return linking.folded_names(_t(spark, root))
+
+
 def ascii_name_keys(spark, root):
     return linking.ascii_name_keys(_t(spark, root))
 
@@ -92,22 +96,22 @@ from scholarmesh.sources.sinks import append_rows, table_exists
 
 
 def _stored_lookup_path(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/institution_lookup"
+    return f"{work_dir(spark, 'lookup')}/institution_lookup"
 
 
-def refresh_institution_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Extend the stored institution lookup with unseen employers.
+def refresh_institution_lookup(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Extend a stored institution lookup with unseen employers.
 
-    The stored table lives in the output folder; on first use it is seeded with
-    the snapshot's lookup.  Only new keys are appended; stored rows are never
-    rewritten.  Returns stored rows (is_new false) plus the appended rows."""
+    ``path`` names the stored lookup table; when it does not exist yet it is
+    seeded with the snapshot's lookup (without ``path``, a new table in the
+    work folder).  Only new keys are appended; stored rows are never rewritten.
+    Returns the stored rows (is_new false) plus the appended rows."""
     t = _t(spark, root)
-    path = _stored_lookup_path(spark)
+    path = path or _stored_lookup_path(spark)
     if not table_exists(spark, path):
         t.institution_lookup.select("institution_key", "institution_id", "status").write.parquet(path)
     stored = spark.read.parquet(path)
-    result = overwrite_table(discovery.refresh_institution_lookup(t, stored),
-                             f"{output_root(spark)}/runs/lookup_refresh")
+    result = overwrite_table(discovery.refresh_institution_lookup(t, stored), f"{work_dir(spark, 'refresh')}/result")
     append_rows(result.where("is_new").drop("is_new"), path)
     return result
 
@@ -162,19 +166,19 @@ def stale_institution_lookup(spark, root):
 
 
 def exact_name_matches(spark, root):
-    return discovery.Discovery(_t(spark, root)).exact()
+    return discovery.Discovery(_t(spark, root), reuse=True).exact()
 
 
 def institution_matches(spark, root):
-    return discovery.Discovery(_t(spark, root)).institution()
+    return discovery.Discovery(_t(spark, root), reuse=True).institution()
 
 
 def anchor_profiles(spark, root):
-    return discovery.Discovery(_t(spark, root)).anchors()
+    return discovery.Discovery(_t(spark, root), reuse=True).anchors()
 
 
 def topic_matches(spark, root):
-    return discovery.Discovery(_t(spark, root)).topic()
+    return discovery.Discovery(_t(spark, root), reuse=True).topic()
 
 
 def flatten_author_profiles(spark, root):

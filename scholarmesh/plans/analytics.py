@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarmesh.functions.names import strip_ws
 from scholarmesh.operators.graph import coauthor_hll, connected_components
 from scholarmesh.operators.joins import restrict_to_keys
 from scholarmesh.plans.discovery import discover_profiles, profile_author_id
@@ -43,7 +44,7 @@ def researcher_export_manifest(matches: DataFrame, works: DataFrame) -> DataFram
              .select("researcher_id", F.coalesce("n", F.lit("")).alias("label_name")))
     counts = works.groupBy("researcher_id").agg(F.count(F.lit(1)).alias("row_count"))
     rid = F.col("researcher_id").cast("string")
-    name_id = F.trim(F.translate(F.concat(F.col("label_name"), F.lit("_"), rid), "/\\", "__"))
+    name_id = strip_ws(F.translate(F.concat(F.col("label_name"), F.lit("_"), rid), "/\\", "__"))
     return (label.join(counts, "researcher_id", "left")
             .select("researcher_id", name_id.alias("name_id"),
                     F.concat(F.lit("Investigator: "), F.col("label_name"), F.lit(" | id: "), rid).alias("title"),
@@ -169,7 +170,7 @@ def coauthor_reach(t: Tables, links: DataFrame | None = None) -> DataFrame:
                     F.coalesce("reach_2", F.lit(0)).cast("bigint").alias("reach_2")))
 
 
-def approx_coauthor_counts(t: Tables, lg_k: int = 12) -> DataFrame:
+def approx_coauthor_counts(t: Tables, lg_k: int = 13) -> DataFrame:
     """Approximate distinct co-authors of every catalog author (HLL sketches)."""
     return coauthor_hll(t.authorships, lg_k)
 

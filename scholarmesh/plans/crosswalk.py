@@ -183,6 +183,6 @@ def write_crosswalk(t: Tables, export, rebuild: bool = False) -> str:
 def pending_researchers(lists: DataFrame, finished_keys: DataFrame, rebuild: bool = False) -> DataFrame:
     """Accepted list files whose researcher is not in ``finished_keys`` (all on rebuild)."""
     files = researchers_from_filenames(lists).select("file_name", file_stem(F.col("file_name")).alias("researcher_key"))
-    if rebuild:
-        return files
-    return files.join(finished_keys.select("researcher_key"), "researcher_key", "left_anti")
+    if not rebuild:
+        files = files.join(finished_keys.select("researcher_key"), "researcher_key", "left_anti")
+    return files.select("file_name", "researcher_key")

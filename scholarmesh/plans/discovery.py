@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import (
-    catalog_institution_key, catalog_query, index_institution_key, index_name_part, strip_ws, url_number)
+    catalog_institution_key, catalog_query, decimal_text, index_institution_key, index_name_part, strip_ws, url_number)
 from scholarmesh.functions.names import token_list, tokens, unicode_name_key
 from scholarmesh.operators.matching import names_compatible
 from scholarmesh.operators.search import containment_hits, top_k
@@ -201,11 +201,31 @@ class Discovery:
         cand = name_search_candidates(t)
         compat = name_compatibility(t, cand)
         cand = cand.join(compat, ["researcher_id", "author_id"], "left")
-        if reuse:
-            cand = materialize(cand)
-        self.candidates = cand
+        self.reuse = reuse
+        self.candidates = self._keep(cand)
+        self._memo: dict[str, DataFrame] = {}
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.reuse else df
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = self._keep(build())
+        return self._memo[name]
 
     def exact(self) -> DataFrame:
+        return self._once("exact", self._exact)
+
+    def institution(self) -> DataFrame:
+        return self._once("institution", self._institution)
+
+    def anchors(self) -> DataFrame:
+        return self._once("anchors", self._anchors)
+
+    def topic(self) -> DataFrame:
+        return self._once("topic", self._topic)
+
+    def _exact(self) -> DataFrame:
         t = self.t
         r_keys = (t.roster.where(F.col("researcher_id").isNotNull())
                   .select("researcher_id", strip_ws(unicode_name_key(F.col("full_name"))).alias("_key"))
@@ -217,7 +237,7 @@ class Discovery:
         return (self.candidates.join(pairs, ["researcher_id", "author_id"], "left_semi")
                 .select("researcher_id", "author_id", "search_rank"))
 
-    def institution(self) -> DataFrame:
+    def _institution(self) -> DataFrame:
         t = self.t
         keys = (t.roster.where(F.col("researcher_id").isNotNull() & F.col("institution").isNotNull())
                 .select("researcher_id", catalog_institution_key(F.col("institution")).alias("institution_key"))
@@ -237,7 +257,7 @@ class Discovery:
         return (pool.join(affiliated, ["researcher_id", "author_id"], "left_semi")
                 .select("researcher_id", "author_id", "search_rank"))
 
-    def anchors(self) -> DataFrame:
+    def _anchors(self) -> DataFrame:
         tiers = (self.exact().withColumn("match_tier", F.lit(1))
                  .unionByName(self.institution().withColumn("match_tier", F.lit(2))))
         first = top_k(tiers, ["researcher_id"], [F.asc("match_tier"), F.asc("search_rank")], 1, "_rank")
@@ -247,7 +267,7 @@ class Discovery:
                 .select("researcher_id", "author_id", F.col("match_tier").cast("int"),
                         F.coalesce("fields", F.array().cast("array<string>")).alias("fields")))
 
-    def topic(self) -> DataFrame:
+    def _topic(self) -> DataFrame:
         pool = (self.candidates.where(F.col("written_ok") & F.col("sorted_ok"))
                 .join(self.exact(), ["researcher_id", "author_id"], "left_anti")
                 .join(self.institution(), ["researcher_id", "author_id"], "left_anti"))
@@ -270,7 +290,7 @@ def flatten_author_profiles(t: Tables) -> DataFrame:
     reference, counters and the statistics as 'key: value' text."""
     p = t.author_profiles
     stats = F.array_join(F.transform(F.map_entries("summary_stats"),
-                                     lambda e: F.concat(e["key"], F.lit(": "), e["value"].cast("string"))), ", ")
+                                     lambda e: F.concat(e["key"], F.lit(": "), decimal_text(e["value"]))), ", ")
     return p.select(
         profile_author_id(F.col("id")).alias("author_id"), "display_name",
         F.col("display_name_alternatives").alias("aliases"),

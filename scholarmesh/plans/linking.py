@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import (
     catalog_author_url, coerce_author_link, doi_url, index_identifier, url_number)
-from scholarmesh.functions.names import ascii_name_key, strip_ws, tokens
+from scholarmesh.functions.names import ascii_name_key, fold_accents, strip_ws, tokens
 from scholarmesh.functions.scoring import token_set_score
 from scholarmesh.operators.aggregates import group_aliases
 from scholarmesh.operators.joins import expand_to_authorships, restrict_to_keys
 from scholarmesh.operators.search import containment_hits, top_k
+from scholarmesh.session import materialize
 from scholarmesh.sources.tables import Tables
 
 LINK_THRESHOLD = 90
@@ -47,6 +48,11 @@ def ascii_name_keys(t: Tables) -> DataFrame:
     return t.authors.select("author_id", "display_name", ascii_name_key(F.col("display_name")).alias("name_key"))
 
 
+def folded_names(t: Tables) -> DataFrame:
+    """Accent-folded, lower-cased display name of every catalog author (surname-check form)."""
+    return t.authors.select("author_id", "display_name", fold_accents(F.col("display_name")).alias("folded"))
+
+
 def grouped_aliases(t: Tables) -> DataFrame:
     """All aliases of each author as a sorted list and a display string."""
     return group_aliases(t.author_aliases, t.authors)
@@ -67,7 +73,7 @@ def roster_coauthors(t: Tables) -> DataFrame:
     """Every roster row expanded to every authorship of its DOI's works, with
     names and aliases, unscored.  Rows without a work or authors stay once."""
     rows = _roster_works(t, t.roster.select("researcher_id", "full_name", "doi"))
-    expanded = expand_to_authorships(rows, _authorships(t))
+    expanded = materialize(expand_to_authorships(rows, _authorships(t)))
     authors = restrict_to_keys(t.authors.select("author_id", "display_name"), expanded, "author_id")
     aliases = group_aliases(restrict_to_keys(t.author_aliases, expanded, "author_id"), authors)
     return (expanded.join(authors, "author_id", "left")
@@ -141,7 +147,7 @@ def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
     roster = t.roster if roster is None else roster
     rows = _roster_works(t, roster.where(F.col("researcher_id").isNotNull())
                          .select("researcher_id", "full_name", "doi"))
-    cand = expand_to_authorships(rows, _authorships(t))
+    cand = materialize(expand_to_authorships(rows, _authorships(t)))
     authored = cand.select("author_id").where(F.col("author_id").isNotNull())
     names = _author_names(t, authored).withColumn("name_key", ascii_name_key(F.col("name")))
     keys = (cand.where(F.col("author_id").isNotNull()).select("full_name", "author_id").distinct()

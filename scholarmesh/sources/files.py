@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import url_number
+from scholarmesh.operators.projections import pick_id_column
 
 
 def _decoded_file_name() -> F.Column:
@@ -83,11 +84,16 @@ def scan_crosswalk_files(spark: SparkSession, folder: str, glob: str = "*.csv",
                        *[blank_null(cell(n)).alias(n) for n in columns])
 
 
-def flagged_rows(rows: DataFrame, flag: str = CROSSWALK_FLAG, author_col: str = "catalog_author_id") -> DataFrame:
+AUTHOR_ID_COLUMNS = ["catalog_author_id", "id", "author_id"]
+
+
+def flagged_rows(rows: DataFrame, flag: str = CROSSWALK_FLAG, id_columns: list[str] | None = None) -> DataFrame:
     """Rows whose flag reads as true ('TRUE', '1' or '1.0' after trim and upper-case)
-    with the catalog author number parsed from its URL; rows without one dropped."""
+    with the catalog author number parsed from the first existing ID column;
+    rows without an author number are dropped."""
     ok = F.upper(F.trim(F.col(flag))).isin("TRUE", "1", "1.0")
-    return (rows.where(ok).select("file_name", "row_no", url_number(F.col(author_col), "A").alias("author_id"))
+    picked = pick_id_column(rows, id_columns or AUTHOR_ID_COLUMNS, "_id")
+    return (picked.where(ok).select("file_name", "row_no", url_number(F.col("_id"), "A").alias("author_id"))
             .where(F.col("author_id").isNotNull()))
 
 

@@ -104,3 +104,11 @@ def test_file_names(spark):
                parse_list_file_name)
     assert [(g["index_author_id"], g["surnames"]) for g in got] == [
         ("5701", ["ruiz", "pena"]), ("5701", ["ruiz"]), (None, None), ("5701", ["ruiz"])]
+
+
+def test_decimal_text(spark):
+    from scholarmesh.functions.identifiers import decimal_text
+    vals = [71.0, 0.00055, 5.498336530686284e-4, 12345678.0, -3e-05, 0.0001, 1.4686149969264073, 0.0]
+    got = _col(spark, vals, decimal_text, "double")
+    assert got == ["71.0", "0.00055", "0.0005498336530686284", "12345678.0", "-0.00003", "0.0001",
+                   "1.4686149969264073", "0.0"]
