@@ -112,3 +112,13 @@ def test_decimal_text(spark):
     got = _col(spark, vals, decimal_text, "double")
     assert got == ["71.0", "0.00055", "0.0005498336530686284", "12345678.0", "-0.00003", "0.0001",
                    "1.4686149969264073", "0.0"]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet="abcé ", max_size=30), st.text(alphabet="abcé ", max_size=90)),
+                max_size=40))
+def test_vectorised_scores_match_pairwise(pairs):
+    from scholarmesh.functions.scoring import token_set_ratios
+    a = [p[0] for p in pairs]
+    b = [p[1] for p in pairs]
+    assert token_set_ratios(a, b) == [token_set_ratio(x, y) for x, y in pairs]
