@@ -19,7 +19,7 @@ from scholarmesh.functions.scoring import token_set_score
 from scholarmesh.operators.aggregates import group_aliases
 from scholarmesh.operators.joins import expand_to_authorships, restrict_to_keys
 from scholarmesh.operators.search import containment_hits, top_k
-from scholarmesh.session import materialize
+from scholarmesh.session import materialize, udf_partitions
 from scholarmesh.sources.tables import Tables
 
 LINK_THRESHOLD = 90
@@ -97,8 +97,12 @@ def _author_names(t: Tables, author_ids: DataFrame, with_aliases: bool = True) -
 
 
 def _score_pairs(pairs: DataFrame, a_key: str, b_key: str) -> DataFrame:
-    """Attach ``score`` to pairs of keys, scoring each distinct key pair once."""
-    distinct = pairs.select(a_key, b_key).distinct()
+    """Attach ``score`` to pairs of keys, scoring each distinct key pair once.
+
+    The pairs are hash-partitioned on both keys into at least one partition per
+    core before deduplication, so the Python scoring step is spread over every
+    core even when the pair set is small in bytes."""
+    distinct = pairs.select(a_key, b_key).repartition(udf_partitions(pairs.sparkSession), a_key, b_key).distinct()
     scored = distinct.withColumn("score", token_set_score(F.col(a_key), F.col(b_key)))
     return pairs.join(scored, [a_key, b_key], "inner")
 

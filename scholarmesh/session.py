@@ -93,13 +93,23 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df):
-    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
-
-    Used where a plan forks (one intermediate feeding several outputs); the
-    written copy survives executor loss, unlike a cached or local copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def udf_partitions(spark: SparkSession) -> int:
+    """Partition count for a Python-UDF stage: at least one per core, and no fewer
+    than the configured shuffle partitions."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def materialize(df, name: str = "stage"):
+    """Cut lineage: write ``df`` as a Parquet table below the shared checkpoint
+    folder and read it back.
+
+    Used where a plan forks (one intermediate feeding several outputs).  The
+    plan runs once (an RDD checkpoint would run it a second time to write it),
+    the copy survives executor loss, and later reads prune columns."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
