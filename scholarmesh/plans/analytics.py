@@ -148,26 +148,88 @@ def researcher_collaborations(works: DataFrame) -> DataFrame:
         F.sum(F.coalesce("cited_by_count", F.lit(0))).cast("bigint").alias("shared_citations"))
 
 
-def coauthor_reach(t: Tables, links: DataFrame | None = None) -> DataFrame:
+HUB_AUTHORS = 1000
+
+
+def _sig(c):
+    return F.array_join(F.array_sort(F.collect_set(c).cast("array<string>")), ",")
+
+
+def coauthor_reach(t: Tables, links: DataFrame | None = None, hub_authors: int = HUB_AUTHORS) -> DataFrame:
     """Distinct catalog authors within one and within two co-authorship steps of
-    each researcher's DOI-linked author (the author itself not counted)."""
+    each researcher's DOI-linked author (the author itself not counted).
+
+    Exact, without walking huge author lists once per researcher.  Works with at
+    least ``hub_authors`` authors are hubs.  With N1[s] = authors of the seed's
+    works and N2[s] = authors of the works of N1[s]:
+
+    * N1[s] = (authors of the seed's hubs) + Q[s], Q[s] = authors of its small works;
+    * N2[s] = B[s] + Y[s], where B[s] joins, for each hub of the seed, the authors
+      two steps from that hub, and for each hub of an author in Q[s], that hub's
+      authors; Y[s] = authors of the small works of Q[s].
+
+    The hub parts depend only on a seed's set of hubs (its signature), so they
+    are built once per distinct signature and shared; only the small-work parts
+    are enumerated per seed.  Each count is |shared| + |own part not in shared|."""
     links = link_by_doi(t) if links is None else links
     seeds = links.where(F.col("author_id").isNotNull()).select("researcher_id", F.col("author_id").alias("seed"))
+    seed_ids = seeds.select("seed").distinct()
     auth = t.authorships.select("work_id", "author_id").where(
         F.col("author_id").isNotNull() & F.col("work_id").isNotNull()).distinct()
-    w1 = seeds.join(auth.withColumnRenamed("author_id", "seed"), "seed").select("researcher_id", "seed", "work_id").distinct()
-    n1 = (w1.join(auth, "work_id").where(F.col("author_id") != F.col("seed"))
-          .select("researcher_id", "seed", "author_id").distinct())
-    w2 = (n1.join(auth, "author_id").select("researcher_id", "seed", "work_id")
-          .unionByName(w1).distinct())
-    n2 = (w2.join(auth, "work_id").where(F.col("author_id") != F.col("seed"))
-          .select("researcher_id", "seed", "author_id").distinct())
-    r1 = n1.groupBy("researcher_id").agg(F.count(F.lit(1)).alias("reach_1"))
-    r2 = n2.groupBy("researcher_id").agg(F.count(F.lit(1)).alias("reach_2"))
-    return (seeds.join(r1, "researcher_id", "left").join(r2, "researcher_id", "left")
-            .select("researcher_id", F.col("seed").alias("author_id"),
-                    F.coalesce("reach_1", F.lit(0)).cast("bigint").alias("reach_1"),
-                    F.coalesce("reach_2", F.lit(0)).cast("bigint").alias("reach_2")))
+    hubs = auth.groupBy("work_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= hub_authors).select(
+        F.col("work_id").alias("hub"))
+    hub_auth = auth.join(hubs.withColumnRenamed("hub", "work_id"), "work_id", "left_semi").withColumnRenamed(
+        "work_id", "hub")
+    small = auth.join(hubs.withColumnRenamed("hub", "work_id"), "work_id", "left_anti")
+
+    # Hub-level sets, once per hub: A(h) and the authors two steps from h.
+    hub_works = (hub_auth.join(auth.withColumnRenamed("work_id", "w2"), "author_id")
+                 .select("hub", "w2").distinct())
+    two_from_hub = (hub_works.join(auth.withColumnRenamed("work_id", "w2"), "w2")
+                    .select("hub", "author_id").distinct())
+
+    # Per seed: its hubs, its small-work co-authors Q, their hubs, and Y.
+    seed_hubs = hub_auth.join(seed_ids.withColumnRenamed("seed", "author_id"), "author_id").select(
+        F.col("author_id").alias("seed"), "hub")
+    has_work = auth.select(F.col("author_id").alias("seed")).join(seed_ids, "seed", "left_semi").distinct()
+    q = (small.join(seed_ids.withColumnRenamed("seed", "author_id"), "author_id")
+         .select(F.col("author_id").alias("seed"), "work_id")
+         .join(small.withColumnRenamed("author_id", "a"), "work_id").select("seed", "a").distinct())
+    q_hubs = (q.join(hub_auth.withColumnRenamed("author_id", "a"), "a").select("seed", "hub").distinct())
+    y = (q.join(small.withColumnRenamed("author_id", "a"), "a").select("seed", "work_id").distinct()
+         .join(small, "work_id").select("seed", "author_id").distinct())
+
+    sig = (seed_ids.join(seed_hubs.groupBy("seed").agg(_sig("hub").alias("sig1")), "seed", "left")
+           .join(q_hubs.groupBy("seed").agg(_sig("hub").alias("sig2")), "seed", "left")
+           .select("seed", F.coalesce("sig1", F.lit("")).alias("sig1"), F.coalesce("sig2", F.lit("")).alias("sig2")))
+    sigs = sig.select("sig1", "sig2").distinct()
+    hub_list = lambda c: F.explode(F.transform(F.filter(F.split(c, ","), lambda x: x != ""),
+                                               lambda x: x.cast("bigint")))
+    b1 = (sigs.select("sig1", hub_list(F.col("sig1")).alias("hub")).distinct()
+          .join(hub_auth, "hub").select("sig1", "author_id").distinct())
+    b2 = (sigs.select("sig1", "sig2", hub_list(F.col("sig1")).alias("hub")).join(two_from_hub, "hub")
+          .select("sig1", "sig2", "author_id")
+          .unionByName(sigs.select("sig1", "sig2", hub_list(F.col("sig2")).alias("hub")).join(hub_auth, "hub")
+                       .select("sig1", "sig2", "author_id"))
+          .distinct())
+    b1_n = b1.groupBy("sig1").agg(F.count(F.lit(1)).alias("b1"))
+    b2_n = b2.groupBy("sig1", "sig2").agg(F.count(F.lit(1)).alias("b2"))
+    q_extra = (q.withColumnRenamed("a", "author_id").join(sig, "seed")
+               .join(b1, ["sig1", "author_id"], "left_anti")
+               .groupBy("seed").agg(F.count(F.lit(1)).alias("q_extra")))
+    y_extra = (y.join(sig, "seed").join(b2, ["sig1", "sig2", "author_id"], "left_anti")
+               .groupBy("seed").agg(F.count(F.lit(1)).alias("y_extra")))
+    per_seed = (sig.join(b1_n, "sig1", "left").join(b2_n, ["sig1", "sig2"], "left")
+                .join(q_extra, "seed", "left").join(y_extra, "seed", "left")
+                .join(has_work.withColumn("own", F.lit(1)), "seed", "left"))
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    per_seed = per_seed.select(
+        "seed",
+        F.greatest(z("b1") + z("q_extra") - z("own"), F.lit(0)).cast("bigint").alias("reach_1"),
+        F.greatest(z("b2") + z("y_extra") - z("own"), F.lit(0)).cast("bigint").alias("reach_2"))
+    return seeds.join(per_seed, "seed", "left").select(
+        "researcher_id", F.col("seed").alias("author_id"),
+        z("reach_1").cast("bigint").alias("reach_1"), z("reach_2").cast("bigint").alias("reach_2"))
 
 
 def approx_coauthor_counts(t: Tables, lg_k: int = 13) -> DataFrame:
