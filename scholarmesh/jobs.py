@@ -411,3 +411,12 @@ def orphan_authorships(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_counter_drift(spark, root):
     return quality.profile_counter_drift(_t(spark, root))
+
+
+# Learned acceptance --------------------------------------------------------------
+
+from scholarmesh.plans import learning
+
+
+def learned_link_classifier(spark, root):
+    return learning.learned_link_classifier(_t(spark, root))
