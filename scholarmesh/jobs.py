@@ -420,3 +420,7 @@ from scholarmesh.plans import learning
 
 def learned_link_classifier(spark, root):
     return learning.learned_link_classifier(_t(spark, root))
+
+
+def learned_profile_merge(spark, root):
+    return learning.learned_profile_merge(_t(spark, root))
