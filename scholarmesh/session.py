@@ -112,6 +112,37 @@ def materialize(df, name: str = "stage"):
     return spark.read.schema(df.schema).parquet(path)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    The pandas UDFs of the library are resolved by module name on executors, so
+    the package is zipped once per Spark application and added with
+    ``addPyFile`` (Spark copies it to every executor).  An already importable
+    installation makes this a no-op in effect."""
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    ckpt = checkpoint_dir(spark)
+    folder = local_path(work_dir(spark, "pyfiles")) if is_local_fs(ckpt) else tempfile.mkdtemp(prefix="scholarmesh-")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "scholarmesh.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for code that must touch the local file system."""
     if path.startswith("file://"):

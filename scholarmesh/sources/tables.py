@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scholarmesh.session import ship_package
+
 TABLE_NAMES = (
     "roster", "works", "authorships", "authors", "author_aliases", "author_profiles",
     "institutions", "institution_lookup", "index_authors", "index_papers", "publication_lists",
@@ -27,6 +29,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        ship_package(spark)
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
