@@ -424,3 +424,7 @@ def learned_link_classifier(spark, root):
 
 def learned_profile_merge(spark, root):
     return learning.learned_profile_merge(_t(spark, root))
+
+
+def index_position_shifts(spark, root):
+    return crosswalk.index_position_shifts(_t(spark, root))

@@ -186,3 +186,44 @@ def pending_researchers(lists: DataFrame, finished_keys: DataFrame, rebuild: boo
     if not rebuild:
         files = files.join(finished_keys.select("researcher_key"), "researcher_key", "left_anti")
     return files.select("file_name", "researcher_key")
+
+
+def index_position_shifts(t: Tables, aligned: DataFrame | None = None) -> DataFrame:
+    """Listed papers whose index position looks shifted by one against the catalog.
+
+    For each aligned row, the catalog authors at the researcher's index position
+    and at the positions just before and after it are checked against the file's
+    surnames (accent-folded substring test).  A row is reported when the author
+    at the position fails and exactly one neighbour passes; ``shift`` is -1 or +1
+    and ``suggested_author_id`` the neighbour."""
+    from scholarmesh.functions.names import fold_accents, strip_ws
+    lists = t.publication_lists
+    rows = align_positions(t) if aligned is None else aligned
+    rows = rows.where(F.col("work_id").isNotNull() & F.col("author_seq").isNotNull())
+    surnames = researchers_from_filenames(lists).select("file_name", "surnames")
+    probes = rows.select("file_name", "row_no", "work_id", "author_seq",
+                         F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("offset"))
+    probes = probes.withColumn("pos", F.col("author_seq") + F.col("offset"))
+    at_pos = (restrict_to_keys(t.authorships.select("work_id", "author_seq", "author_id"), rows, "work_id")
+              .where(F.col("author_seq").isNotNull() & F.col("author_id").isNotNull())
+              .groupBy("work_id", F.col("author_seq").alias("pos")).agg(F.min("author_id").alias("author_id")))
+    names = t.authors.select("author_id", fold_accents(F.col("display_name")).alias("folded"))
+    checked = (probes.join(at_pos, ["work_id", "pos"], "left").join(names, "author_id", "left")
+               .join(surnames, "file_name", "left"))
+    usable = F.filter(F.coalesce(F.col("surnames"), F.array().cast("array<string>")),
+                      lambda s: s.isNotNull() & (strip_ws(s) != F.lit("")))
+    passes = F.coalesce(F.exists(usable, lambda s: F.instr(F.col("folded"), s) > 0), F.lit(False))
+    checked = checked.withColumn("ok", passes & F.col("folded").isNotNull())
+    per_row = checked.groupBy("file_name", "row_no", "work_id", "author_seq").agg(
+        F.max(F.when(F.col("offset") == 0, F.col("ok"))).alias("here"),
+        F.max(F.when(F.col("offset") == -1, F.col("ok"))).alias("before"),
+        F.max(F.when(F.col("offset") == 1, F.col("ok"))).alias("after"),
+        F.max(F.when(F.col("offset") == -1, F.col("author_id"))).alias("before_id"),
+        F.max(F.when(F.col("offset") == 1, F.col("author_id"))).alias("after_id"))
+    before = F.coalesce(F.col("before"), F.lit(False))
+    after = F.coalesce(F.col("after"), F.lit(False))
+    shift = F.when(~F.coalesce(F.col("here"), F.lit(False)) & (before != after), F.when(before, -1).otherwise(1))
+    out = per_row.withColumn("shift", shift).where(F.col("shift").isNotNull())
+    return out.select("file_name", "row_no", "work_id", "author_seq", F.col("shift").cast("int"),
+                      F.when(F.col("shift") == -1, F.col("before_id")).otherwise(F.col("after_id"))
+                      .alias("suggested_author_id"))
