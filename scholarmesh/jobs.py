@@ -271,7 +271,7 @@ def expand_coauthors(spark: SparkSession, root: str) -> DataFrame:
 # Index harvest ---------------------------------------------------------------
 
 from scholarmesh.plans import index_harvest
-from scholarmesh.sources.sinks import csv_export
+from scholarmesh.sources.sinks import csv_export, new_run_id
 
 
 def harvest_index_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +279,7 @@ def harvest_index_profiles(spark: SparkSession, root: str) -> DataFrame:
     no researcher is found); returns the harvested rows."""
     rows = overwrite_table(index_harvest.harvest_index_profiles(_t(spark, root)),
                            f"{output_root(spark)}/runs/index_harvest")
-    csv_export(rows, f"{output_root(spark)}/index_profiles_csv")
+    csv_export(rows, f"{output_root(spark)}/index_profiles_csv/version={new_run_id()}")
     return rows
 
 

@@ -24,7 +24,7 @@ def bucket_of(work_id, buckets: int):
 def write_bucketed_works(works: DataFrame, path: str, buckets: int = 64) -> None:
     """Store a works table bucketed by work_id (one folder per bucket)."""
     (works.select(*WORKS_COLUMNS).withColumn("bucket", bucket_of("work_id", buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+     .write.partitionBy("bucket").parquet(path))
 
 
 def latest_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def merge_works_snapshot(spark: SparkSession, path: str, updates: DataFrame, buc
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        # Dynamic partition overwrite replaces exactly the buckets the update touches.
         merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
