@@ -76,19 +76,21 @@ def _queries(t: Tables) -> DataFrame:
             .select("researcher_id", "q_tokens").distinct())
 
 
-def name_search_hits(t: Tables) -> DataFrame:
+def name_search_hits(t: Tables, name_keys: DataFrame | None = None) -> DataFrame:
     """Every (researcher_id, author_id) hit of the catalog name search, with the
-    smallest number of extra name tokens; no limit on the number of hits."""
-    names = unicode_name_keys(t).select("author_id", tokens(F.col("name_key")).alias("n_tokens"))
+    smallest number of extra name tokens; no limit on the number of hits.
+    ``name_keys`` may pass a precomputed :func:`unicode_name_keys` table."""
+    keys = unicode_name_keys(t) if name_keys is None else name_keys
+    names = keys.select("author_id", tokens(F.col("name_key")).alias("n_tokens"))
     hits = containment_hits(_queries(t), ["researcher_id", "q_tokens"], "q_tokens", names, "n_tokens")
     return hits.groupBy("researcher_id", "author_id").agg(F.min("extra_tokens").alias("extra_tokens"))
 
 
-def name_search_candidates(t: Tables, k: int = MAX_CANDIDATES) -> DataFrame:
+def name_search_candidates(t: Tables, k: int = MAX_CANDIDATES, name_keys: DataFrame | None = None) -> DataFrame:
     """Up to ``k`` ranked candidate profiles per researcher: fewest extra tokens,
     then most citations (unknown last), then lowest author_id."""
     cites = t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"), "cited_by_count")
-    ranked = top_k(name_search_hits(t).join(cites, "author_id", "left"), ["researcher_id"],
+    ranked = top_k(name_search_hits(t, name_keys).join(cites, "author_id", "left"), ["researcher_id"],
                    [F.asc("extra_tokens"), F.desc_nulls_last("cited_by_count"), F.asc("author_id")], k)
     return ranked.select("researcher_id", "author_id", F.col("search_rank").cast("int"),
                          F.col("extra_tokens").cast("int"))
@@ -112,19 +114,24 @@ def _researcher_tokens(t: Tables) -> DataFrame:
             .select("researcher_id", token_list(unicode_name_key(F.col("full_name"))).alias("r_tokens")))
 
 
-def _profile_tokens(t: Tables, candidates: DataFrame) -> DataFrame:
+def _profile_tokens(t: Tables, candidates: DataFrame, name_keys: DataFrame | None = None) -> DataFrame:
+    if name_keys is not None:
+        display = name_keys.where(F.col("name_kind") == "display").select("author_id", "name_key")
+        display = display.join(candidates.select("author_id").distinct(), "author_id", "left_semi")
+        return display.select("author_id", token_list(F.col("name_key")).alias("p_tokens"))
     p = t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"), "display_name")
     p = p.join(candidates.select("author_id").distinct(), "author_id", "left_semi")
     return p.select("author_id", token_list(unicode_name_key(F.col("display_name"))).alias("p_tokens"))
 
 
-def name_compatibility(t: Tables, candidates: DataFrame | None = None) -> DataFrame:
+def name_compatibility(t: Tables, candidates: DataFrame | None = None,
+                       name_keys: DataFrame | None = None) -> DataFrame:
     """For each candidate pair, whether the profile name passes against the roster
     name in written order and in sorted order."""
-    cand = name_search_candidates(t) if candidates is None else candidates
+    cand = name_search_candidates(t, name_keys=name_keys) if candidates is None else candidates
     pairs = (cand.select("researcher_id", "author_id")
              .join(_researcher_tokens(t), "researcher_id", "left")
-             .join(_profile_tokens(t, cand), "author_id", "left")
+             .join(_profile_tokens(t, cand, name_keys), "author_id", "left")
              .withColumn("r_tokens", F.coalesce("r_tokens", F.array().cast("array<string>")))
              .withColumn("p_tokens", F.coalesce("p_tokens", F.array().cast("array<string>"))))
     return pairs.select(
@@ -198,10 +205,11 @@ class Discovery:
     def __init__(self, t: Tables, lookup: DataFrame | None = None, reuse: bool = False):
         self.t = t
         self.lookup = refresh_institution_lookup(t) if lookup is None else lookup
-        cand = name_search_candidates(t)
-        compat = name_compatibility(t, cand)
-        cand = cand.join(compat, ["researcher_id", "author_id"], "left")
         self.reuse = reuse
+        self.name_keys = self._keep(unicode_name_keys(t))
+        cand = name_search_candidates(t, name_keys=self.name_keys)
+        compat = name_compatibility(t, cand, self.name_keys)
+        cand = cand.join(compat, ["researcher_id", "author_id"], "left")
         self.candidates = self._keep(cand)
         self._memo: dict[str, DataFrame] = {}
 
@@ -230,7 +238,7 @@ class Discovery:
         r_keys = (t.roster.where(F.col("researcher_id").isNotNull())
                   .select("researcher_id", strip_ws(unicode_name_key(F.col("full_name"))).alias("_key"))
                   .where(F.col("_key").isNotNull() & (F.col("_key") != "")).distinct())
-        p_keys = (unicode_name_keys(t).select("author_id", strip_ws(F.col("name_key")).alias("_key"))
+        p_keys = (self.name_keys.select("author_id", strip_ws(F.col("name_key")).alias("_key"))
                   .where(F.col("_key") != "").distinct())
         pairs = (self.candidates.select("researcher_id", "author_id").join(r_keys, "researcher_id", "inner")
                  .join(p_keys, ["author_id", "_key"], "left_semi").select("researcher_id", "author_id").distinct())
