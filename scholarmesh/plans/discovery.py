@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import (
-    catalog_institution_key, catalog_query, decimal_text, index_institution_key, index_name_part, strip_ws, url_number)
+    catalog_institution_key, catalog_query, decimal_text, drop_bracketed, index_institution_key, index_name_part, strip_ws, url_number)
 from scholarmesh.functions.names import token_list, tokens, unicode_name_key
 from scholarmesh.operators.matching import names_compatible
 from scholarmesh.operators.search import containment_hits, top_k
@@ -40,7 +40,7 @@ def search_name_keys(t: Tables) -> DataFrame:
     return base.select(
         "*",
         catalog_query(F.col("given_name"), F.col("surname_1")).alias("catalog_query"),
-        index_name_part(F.col("given_name")).alias("index_given"),
+        strip_ws(drop_bracketed(F.col("given_name"))).alias("index_given"),
         index_name_part(F.col("surname_1"), F.col("surname_2")).alias("index_surnames"))
 
 
