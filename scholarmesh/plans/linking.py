@@ -9,11 +9,11 @@ The same building blocks fill missing links in the roster by name search.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import (
-    catalog_author_url, coerce_author_link, doi_url, index_identifier, url_number)
+    catalog_author_url, coerce_author_link, doi_url, index_identifier)
 from scholarmesh.functions.names import ascii_name_key, fold_accents, strip_ws, tokens
 from scholarmesh.functions.scoring import token_set_score
 from scholarmesh.operators.aggregates import group_aliases

@@ -1,7 +1,5 @@
 """Operators on small hand-built tables, including rows with nulls and repeats."""
 
-from pyspark.sql import functions as F
-
 from scholarmesh.operators.joins import backfill, expand_to_authorships
 from scholarmesh.operators.search import containment_hits
 from scholarmesh.plans.analytics import researcher_h_index
