@@ -3,7 +3,8 @@
 Connected components use min-label propagation on a bipartite graph of
 profiles and group keys (researcher, ORCID, index reference), so a group of
 any size contributes one edge per member instead of all pairs.  Each round is
-two grouped minimums; lineage is cut every round by a reliable checkpoint.
+two grouped minimums; lineage is cut every round by a written table in the
+shared checkpoint folder.
 """
 
 from __future__ import annotations

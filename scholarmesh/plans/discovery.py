@@ -198,9 +198,10 @@ def _first_two_fields(topics):
 class Discovery:
     """The tiered matching of one roster against one catalog snapshot.
 
-    The candidate table (at most 25 rows per researcher) is built once and
-    checkpointed to the shared checkpoint folder when ``reuse`` is set, so the
-    three tiers read it instead of repeating the search."""
+    The profile name keys and the candidate table (at most 25 rows per
+    researcher) are built once and written below the shared checkpoint folder
+    when ``reuse`` is set, so the three tiers read them instead of repeating the
+    search."""
 
     def __init__(self, t: Tables, lookup: DataFrame | None = None, reuse: bool = False):
         self.t = t
