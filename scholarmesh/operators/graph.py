@@ -1,10 +1,7 @@
 """Graph steps over the work-author relation and profile links.
 
-Connected components use min-label propagation on a bipartite graph of
-profiles and group keys (researcher, ORCID, index reference), so a group of
-any size contributes one edge per member instead of all pairs.  Each round is
-two grouped minimums; lineage is cut every round by a written table in the
-shared checkpoint folder.
+A group key (researcher, ORCID, index reference) of any size contributes one
+edge per member, to the group's smallest member, instead of all pairs.
 """
 
 from __future__ import annotations
@@ -15,27 +12,52 @@ from pyspark.sql import functions as F
 from scholarmesh.session import materialize
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 100) -> DataFrame:
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as edges (``a``, ``b``).
+
+    Returns (``node``, ``component``) for every node with an edge to another one;
+    ``component`` is the smallest node that paths of any length lead to.  Loops,
+    repeated edges and edges with a null end are ignored.
+
+    Two steps alternate until the edges stay the same: every node's larger
+    neighbours, then its smaller ones, are tied to the smallest node next to it
+    (large-star and small-star).  The number of rounds grows with the logarithm
+    of the longest path.  Each round's tables are written to the shared checkpoint
+    folder, which cuts the lineage and lets AQE split the joins of busy nodes."""
+    low, high = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    edges = materialize(edges.where("a != b").select(low, high).distinct(), "edges")
+    state = _fingerprint(edges)
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
+        larger = both.join(least, "a").where("b > a").select(F.col("m").alias("a"), "b")
+        edges = materialize(larger.distinct(), "edges")
+        least = materialize(edges.groupBy("b").agg(F.min("a").alias("m")), "least")
+        smaller = edges.join(least, "b").select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+        edges = materialize(smaller.where("a != b").distinct(), "edges")
+        before, state = state, _fingerprint(edges)
+        if state == before:
+            roots = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+            return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(roots)
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free hash of them."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Components of the graph joining nodes that share a group key.
 
     ``memberships`` has one row per (node, group) with a BIGINT node.  Returns
     (node, component) where component is the smallest node of its component,
-    for every node with at least one membership.  Rounds run until no label
-    changes (bounded by the component diameter)."""
-    edges = materialize(memberships.select(F.col(node).alias("n"), F.col(group).cast("string").alias("g"))
-                        .where(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct())
-    labels = materialize(edges.groupBy("n").agg(F.col("n").alias("label")).select("n", "label"))
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        new = (edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-               .join(labels, "n").select("n", F.least("nl", "label").alias("label"),
-                                         (F.col("nl") < F.col("label")).alias("changed")))
-        new = materialize(new)
-        if new.where("changed").isEmpty():
-            return new.select(F.col("n").alias(node), F.col("label").alias("component"))
-        labels = new.select("n", "label")
-    raise RuntimeError("connected components did not converge")
+    for every node with at least one membership."""
+    members = materialize(memberships.select(F.col(node).alias("n"), F.col(group).cast("string").alias("g"))
+                          .where(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct(), "memberships")
+    hubs = members.groupBy("g").agg(F.min("n").alias("hub"))
+    tied = edge_components(members.join(hubs, "g").select(F.col("hub").alias("a"), F.col("n").alias("b")))
+    alone = members.select("n").distinct().join(tied, F.col("n") == F.col("node"), "left")
+    return alone.select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
 
 
 def coauthor_hll(authorships: DataFrame, lg_k: int = 12) -> DataFrame:
