@@ -28,14 +28,28 @@ from pyspark.sql import functions as F
 
 from scholarmesh.llm.words import as_batches, lower_words, shingles, word_hashes
 from scholarmesh.operators.graph import edge_components
-from scholarmesh.session import materialize
+from scholarmesh.session import materialize, udf_partitions
 
 PERCENT = 80          # least similarity
 BANDS, ROWS = 68, 6   # (1 - 0.8^6)^68 = 1e-9
-CHUNK = 1 << 20       # shingles of a chunk of a block
+CHUNK = 1 << 18       # shingles of a chunk of a block
+FILTER_WORDS = 1 << 20  # 64-bit words of the membership filter
 PROBE_COST = 0.0085   # cost of a binary probe against a step of the heap, as published for DivideSkip
 
 
+def _merged(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different entries of sorted lists, in order, and how many lists hold each.
+
+    A heap merges them step by step. Python takes too long for that when lists hold
+    many near copies; a stable sort then merges the same sorted runs at once."""
+    if sum(map(len, lists)) < 500:
+        merged = np.fromiter(heapq.merge(*(x.tolist() for x in lists)), np.int64)
+    else:
+        merged = np.sort(np.concatenate(lists), kind="stable")
+    first = np.flatnonzero(np.diff(merged, prepend=-1))
+    return merged[first], np.diff(first, append=len(merged))
+
+
 class OverlapIndex:
     """Inverted lists of sets, searched for those with a required overlap."""
 
@@ -45,7 +59,8 @@ class OverlapIndex:
         order = np.argsort(values, kind="stable")
         self.keys, starts = np.unique(values[order], return_index=True)
         self.bounds, self.owners = np.append(starts, len(values)), owners[order]
-        self.sizes = {int(i): len(sets[i]) for i in members}
+        self.sizes = np.zeros(len(sets), np.int64)
+        self.sizes[members] = [len(sets[i]) for i in members]
 
     def search(self, query: np.ndarray, skip: np.ndarray) -> list[int]:
         """Members similar to ``query``, without those marked in ``skip``."""
@@ -58,21 +73,18 @@ class OverlapIndex:
         lists = lists[np.argsort(lengths, kind="stable")]
         aside = min(required - 1, int(required / (PROBE_COST * log2(max(2, lengths.max())) + 1)))
         short, long = lists[:len(lists) - aside], lists[len(lists) - aside:]
-        merged = heapq.merge(*(self.owners[self.bounds[i]:self.bounds[i + 1]].tolist() for i in short))
-        found = [(owner, count) for owner, run in groupby(merged)
-                 if (count := sum(1 for _ in run)) >= required - aside and not skip[owner]]
-        if not found:
-            return []
-        owners, overlap = (np.array(column) for column in zip(*found))
+        owners, overlap = _merged([self.owners[self.bounds[i]:self.bounds[i + 1]] for i in short])
+        found = (overlap >= required - aside) & ~skip[owners]
+        owners, overlap = owners[found], overlap[found]
         for left, i in zip(range(aside, 0, -1), long):
             able = overlap + left >= required
             owners, overlap = owners[able], overlap[able]
             if not len(owners):
-                return []
+                break
             postings = self.owners[self.bounds[i]:self.bounds[i + 1]]
             spot = np.minimum(np.searchsorted(postings, owners), len(postings) - 1)
             overlap += postings[spot] == owners
-        union = len(query) + np.array([self.sizes[o] for o in owners.tolist()]) - overlap
+        union = len(query) + self.sizes[owners] - overlap
         return owners[100 * overlap >= PERCENT * union].tolist()
 
 
@@ -157,7 +169,22 @@ def _search_blocks(texts: DataFrame) -> DataFrame:
         return as_batches({"a": (pa.int64(), a), "b": (pa.int64(), b)})
 
     task = ["block", "first", "second"]
-    return texts.repartition(*task).sortWithinPartitions(*task).mapInArrow(search, "a long, b long")
+    return texts.repartition(udf_partitions(texts.sparkSession), *task).sortWithinPartitions(*task).mapInArrow(search, "a long, b long")
+
+
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` may be in ``members``: all that are and few others.
+
+    A bit for each hash keeps most texts out of the shuffle that follows. The bits take
+    8 MB at any input size; past some ten million members they let more rows through."""
+    code = F.xxhash64("doc_id")
+    word, bit = (code.bitwiseAND(FILTER_WORDS - 1), F.shiftrightunsigned(code, 32).bitwiseAND(63).cast("int"))
+    one = F.lit(1).cast("long")
+    used = (members.select(word.alias("id"), F.call_function("shiftleft", one, bit).alias("bit"))
+            .groupBy("id").agg(F.bit_or("bit").alias("bits")))
+    words = docs.sparkSession.range(FILTER_WORDS).join(used, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("w"))
+    bits = words.agg(F.transform(F.sort_array(F.collect_list("w")), lambda w: w["bits"]).alias("all")).scalar()
+    return docs.where(F.call_function("shiftright", F.get(bits, word.cast("int")), bit).bitwiseAND(1) == 1)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,7 +214,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 .select("doc_id", "node", "block", "own", F.explode(others).alias("other"))
                 .select("doc_id", "node", "block", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
     wanted = searches.withColumnRenamed("doc_id", "named")
-    found = _search_blocks(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("named"))).drop("doc_id", "named"))
+    found = _search_blocks(_likely_members(rows, members).join(wanted, F.col("doc_id").eqNullSafe(F.col("named"))).drop("doc_id", "named"))
     groups = edge_components(found)
 
     rooted = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("root"))
