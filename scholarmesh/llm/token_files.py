@@ -3,17 +3,21 @@
 A file is in the Arrow file format, so a memory-mapped reader reaches any
 sequence without copying or decoding.  Each row is one sequence:
 
-* ``ids``: fixed-size list of uint32 token ids;
-* ``mask``: fixed-size list of uint8, 1 for a token, 2 for the last token of a
-  document, 0 for the padding at the end of a file;
-* ``documents``: ids of the documents that end in the sequence, in order.
+* ``ids``: fixed-size list of token ids, uint16 if the vocabulary allows it, else uint32;
+* ``mask``: fixed-size list of boolean, false for the padding at the end of a file;
+* ``documents`` and ``ends``: ids of the documents that end in the sequence, in
+  order, and where in it they end.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scholarmesh.llm.words import BoundedCache, as_batches
+from scholarmesh.llm.words import as_batches
 from scholarmesh.session import is_local_fs, local_path, materialize, work_dir
 
-TOKEN, LAST = 1, 2
 MANIFEST = "part int, path string, n_tokens long, n_documents long"
 
 
@@ -37,43 +40,110 @@ def _store(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path)
 
 
+# Letters, single digits, other signs, as the vocabulary splits lower-cased text.
+WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+
+
+def _unlike() -> re.Pattern:
+    """Characters that Python's classes or lower case may treat otherwise than the
+    vocabulary: letter-like numbers, separators, controls, the capital sigma and
+    all beyond the basic plane."""
+    kinds = {"No", "Nl", "Zs", "Zl", "Zp", "Cc", "Cf"}
+    found = [chr(c) for c in range(1 << 16) if unicodedata.category(chr(c)) in kinds]
+    return re.compile("[\u03a3\U00010000-\U0010ffff" + "".join(map(re.escape, set(found) - set(" \t\n\v\f\r"))) + "]")
+
+
+class WordEncoder:
+    """Encodes texts under a vocabulary that lower-cases, ends every word with a
+    marked token and never joins words.
+
+    So each word has its ids once for all. The library encodes the new words of
+    several texts in one call, and texts with unusual characters whole."""
+
+    def __init__(self, vocabulary: str, capacity: int = 1_000_000):
+        self.tokenizer, self.capacity = Tokenizer.from_str(vocabulary), capacity
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.uint16 if size <= 1 << 16 else np.uint32
+        self.ends = np.zeros(size, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.special = tuple(token["content"] for token in json.loads(vocabulary)["added_tokens"])
+        self.unlike, self.known = _unlike(), {}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+
+    def _learn(self, texts: list[list[str]]) -> None:
+        """Keep the ids of all words in ``texts``."""
+        new = [word for word in set().union(*texts) if word not in self.known]
+        if len(self.known) + len(new) > self.capacity:
+            self.known, new = {}, list(set().union(*texts))
+        ids = self._encode(" ".join(new))
+        data, cuts, begin = ids.tobytes(), (np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize, 0
+        for word, end in zip(new, cuts.tolist(), strict=True):
+            self.known[word], begin = data[begin:end], end
+
+    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        plain: dict[int, list[str]] = {}
+        out: list = [None] * len(texts)
+        for i, text in enumerate((t or b"").decode() for t in texts):
+            if (any(token in text for token in self.special) or self.unlike.search(text)
+                    or not unicodedata.is_normalized("NFC", text)):
+                out[i] = self._encode(text)
+            else:
+                plain[i] = WORDS.findall(text.lower())
+        self._learn(list(plain.values()))
+        for i, words in plain.items():
+            out[i] = np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.kind)
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a worker process, which later tasks find with its words learnt."""
+    return WordEncoder(vocabulary)
+
+
 class _SequenceWriter:
     """Packs documents into sequences and writes them in batches of bounded size."""
 
-    def __init__(self, path: str, length: int, rows: int = 256):
+    def __init__(self, path: str, length: int, kind: type, rows: int = 256):
         self.length, self.room = length, length * rows
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)),
-                                 ("documents", pa.list_(pa.int64()))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length)),
+                                 ("documents", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32()))])
         store, inner = _store(path)
         store.create_dir(os.path.dirname(inner), recursive=True)
         self.stream = store.open_output_stream(inner)
         self.writer = pa.ipc.new_file(self.stream, self.schema)
-        self.ids, self.mask = np.zeros(self.room, np.uint32), np.zeros(self.room, np.uint8)
-        self.used, self.ends = 0, [[] for _ in range(rows)]
+        self.ids = np.zeros(self.room, kind)
+        self._start()
+
+    def _start(self) -> None:
+        rows = self.room // self.length
+        self.used, self.documents, self.ends = 0, [[] for _ in range(rows)], [[] for _ in range(rows)]
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         done = 0
         while done < len(ids):
             take = min(len(ids) - done, self.room - self.used)
             self.ids[self.used:self.used + take] = ids[done:done + take]
-            self.mask[self.used:self.used + take] = TOKEN
             self.used, done = self.used + take, done + take
             if done == len(ids):
-                self.mask[self.used - 1] = LAST
-                self.ends[(self.used - 1) // self.length].append(doc_id)
+                row, place = divmod(self.used - 1, self.length)
+                self.documents[row].append(doc_id)
+                self.ends[row].append(place)
             if self.used == self.room:
                 self._flush()
 
     def _flush(self) -> None:
-        rows = -(-self.used // self.length)
-        if rows:
-            self.ids[self.used:], self.mask[self.used:] = 0, 0
+        if rows := -(-self.used // self.length):
             flat = rows * self.length
+            self.ids[self.used:flat] = 0
             self.writer.write_batch(pa.RecordBatch.from_arrays([
                 pa.FixedSizeListArray.from_arrays(pa.array(self.ids[:flat]), self.length),
-                pa.FixedSizeListArray.from_arrays(pa.array(self.mask[:flat]), self.length),
-                pa.array(self.ends[:rows], pa.list_(pa.int64()))], schema=self.schema))
-        self.used, self.ends = 0, [[] for _ in self.ends]
+                pa.FixedSizeListArray.from_arrays(pa.array(np.arange(flat) < self.used), self.length),
+                pa.array(self.documents[:rows], pa.list_(pa.int64())), pa.array(self.ends[:rows], pa.list_(pa.int32()))],
+                schema=self.schema))
+        self._start()
 
     def close(self) -> None:
         self._flush()
@@ -97,22 +167,14 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int = 1, se
     folder = work_dir(docs.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-
-        def encode(chunk: bytes) -> bytes:
-            return np.array(tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-        # The vocabulary drops white space and never joins across it, so text is
-        # encoded chunk by chunk and frequent chunks are encoded once.
-        cache, end = BoundedCache(encode), np.array([end_id], "<u4").tobytes()
-        part, writer, tokens, documents = TaskContext.get().partitionId(), None, 0, 0
+        encoder, part = word_encoder(vocabulary), TaskContext.get().partitionId()
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.arrow"
-        for batch in batches:
-            for key, value in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                writer = writer or _SequenceWriter(path, sequence_length)
-                ids = np.frombuffer(b"".join(map(cache.__getitem__, (value or b"").split())) + end, "<u4")
-                writer.add(key, ids)
-                tokens, documents = tokens + len(ids), documents + 1
+        end, writer, tokens, documents = np.array([end_id], encoder.kind), None, 0, 0
+        for rows in (batch.slice(i, 200) for batch in batches for i in range(0, batch.num_rows, 200)):
+            writer = writer or _SequenceWriter(path, sequence_length, encoder.kind)
+            for key, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
+                writer.add(key, np.append(ids, end))
+                tokens, documents = tokens + len(ids) + 1, documents + 1
         if writer:
             writer.close()
             yield as_batches({"part": (pa.int32(), [part]), "path": (pa.string(), [path]),
@@ -132,14 +194,15 @@ def stored_documents(path: str) -> Iterator[tuple[int | None, int, bytes]]:
         start, pieces = 0, []
         for i in range(reader.num_record_batches):
             batch = reader.get_batch(i)
-            ids, mask = (batch[name].flatten().to_numpy() for name in ("ids", "mask"))
-            ended, begin = batch["documents"].flatten().to_pylist(), 0
-            for doc_id, last in zip(ended, np.flatnonzero(mask == LAST).tolist()):
-                data = b"".join([*pieces, ids[begin:last + 1].tobytes()])
+            ids, length = batch["ids"].flatten().to_numpy(), batch.schema.field("ids").type.list_size
+            rows = np.repeat(np.arange(batch.num_rows), batch["ends"].value_lengths().to_numpy())
+            ends = rows * length + batch["ends"].flatten().to_numpy() + 1
+            begin = 0
+            for doc_id, end in zip(batch["documents"].flatten().to_pylist(), ends.tolist()):
+                data = np.concatenate([*pieces, ids[begin:end]]).astype("<u4").tobytes()
                 yield doc_id, start, data
-                start, begin, pieces = start + len(data) // 4, last + 1, []
-            if (rest := ids[begin:][mask[begin:] == TOKEN]).size:
-                pieces.append(rest.tobytes())
+                start, begin, pieces = start + len(data) // 4, end, []
+            pieces.append(ids[begin:])  # a document that goes on; after the last one, padding
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:
