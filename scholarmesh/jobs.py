@@ -7,6 +7,8 @@ folder (see :func:`scholarmesh.session.output_root`) and return what was written
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _snapshot_output(spark: SparkSession, root: str, name: str) -> str:
+    """Where output that later runs go on with is kept: apart for each snapshot folder."""
+    return f"{output_root(spark)}/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # DOI linking ---------------------------------------------------------------
 
 def link_by_doi(spark: SparkSession, root: str) -> DataFrame:
@@ -95,25 +102,25 @@ from scholarmesh.plans import discovery
 from scholarmesh.sources.sinks import append_rows, table_exists
 
 
-def _stored_lookup_path(spark: SparkSession) -> str:
-    return f"{work_dir(spark, 'lookup')}/institution_lookup"
-
-
 def refresh_institution_lookup(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Extend a stored institution lookup with unseen employers.
 
     ``path`` names the stored lookup table; when it does not exist yet it is
-    seeded with the snapshot's lookup (without ``path``, a new table in the
-    work folder).  Only new keys are appended; stored rows are never rewritten.
-    Returns the stored rows (is_new false) plus the appended rows."""
+    seeded with the snapshot's lookup (without ``path``, the snapshot's table in
+    the output folder).  Only keys that it lacks are appended; stored rows are never
+    rewritten, so a second run appends nothing.  Returns the whole lookup;
+    ``is_new`` marks keys that the snapshot's own lookup does not have."""
     t = _t(spark, root)
-    path = path or _stored_lookup_path(spark)
+    path = path or _snapshot_output(spark, root, "institution_lookup")
     if not table_exists(spark, path):
         t.institution_lookup.select("institution_key", "institution_id", "status").write.parquet(path)
     stored = spark.read.parquet(path)
     result = overwrite_table(discovery.refresh_institution_lookup(t, stored), f"{work_dir(spark, 'refresh')}/result")
     append_rows(result.where("is_new").drop("is_new"), path)
-    return result
+    given = t.institution_lookup.select(F.col("institution_key").alias("k")).distinct()
+    return (result.drop("is_new").join(given, F.col("institution_key").eqNullSafe(F.col("k")), "left")
+            .select("institution_key", "institution_id", "status",
+                    (F.col("k").isNull() & F.col("institution_key").isNotNull()).alias("is_new")))
 
 
 def discover_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -191,18 +198,18 @@ from scholarmesh.plans import bibliography, crosswalk
 from scholarmesh.sources.exports import ResearcherExport
 
 
-def crosswalk_export(spark: SparkSession) -> ResearcherExport:
-    return ResearcherExport(spark, f"{output_root(spark)}/crosswalk", {"rows": crosswalk.CROSSWALK_SCHEMA})
+def crosswalk_export(spark: SparkSession, root: str) -> ResearcherExport:
+    return ResearcherExport(spark, _snapshot_output(spark, root, "crosswalk"), {"rows": crosswalk.CROSSWALK_SCHEMA})
 
 
-def bibliography_export(spark: SparkSession) -> ResearcherExport:
-    return ResearcherExport(spark, f"{output_root(spark)}/bibliography",
+def bibliography_export(spark: SparkSession, root: str) -> ResearcherExport:
+    return ResearcherExport(spark, _snapshot_output(spark, root, "bibliography"),
                             {"summary": bibliography.SUMMARY_SCHEMA, "works": bibliography.DETAILS_SCHEMA})
 
 
 def build_crosswalk(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
     """Crosswalk export: writes pending researchers, then reads back through the manifest."""
-    export = crosswalk_export(spark)
+    export = crosswalk_export(spark, root)
     crosswalk.write_crosswalk(_t(spark, root), export, rebuild)
     return export.read("rows")
 
@@ -210,7 +217,7 @@ def build_crosswalk(spark: SparkSession, root: str, rebuild: bool = False) -> Da
 def bibliography_summary(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
     """Bibliography export (summary and works tables per researcher) read back through the manifest."""
     t = _t(spark, root)
-    export = bibliography_export(spark)
+    export = bibliography_export(spark, root)
     bibliography.write_bibliography(t, crosswalk.build_crosswalk(t), export, rebuild)
     return export.read("summary")
 
@@ -218,7 +225,7 @@ def bibliography_summary(spark: SparkSession, root: str, rebuild: bool = False)
 def bibliography_details(spark: SparkSession, root: str) -> DataFrame:
     """Works of every surname-checked profile; written as the per-researcher works table."""
     t = _t(spark, root)
-    export = bibliography_export(spark)
+    export = bibliography_export(spark, root)
     bibliography.write_bibliography(t, crosswalk.build_crosswalk(t), export, False)
     return export.read("works")
 
@@ -316,17 +323,18 @@ def _works(t: Tables, matches: DataFrame) -> DataFrame:
     return materialize(analytics.list_researcher_works(t, matches))
 
 
-def list_researcher_works(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+def list_researcher_works(spark: SparkSession, root: str) -> DataFrame:
     """Works of every matched profile, written grouped by researcher into a
     bucketed folder with a manifest row per matched researcher (also those
-    without works); returns the rows read back through the manifest."""
+    without works); returns the rows read back through the manifest.  Every run
+    writes all researchers, so works added since the last one appear."""
     t = _t(spark, root)
     matches = _matches(t)
     works = _works(t, matches).withColumn("researcher_key", F.col("researcher_id").cast("string"))
     manifest = analytics.researcher_export_manifest(matches, works).select(
         F.col("researcher_id").cast("string").alias("researcher_key"), "title")
-    export = ResearcherExport(spark, f"{output_root(spark)}/researcher_works", {"rows": WORKS_EXPORT_SCHEMA})
-    export.write({"rows": works}, manifest, "rows", rebuild=rebuild, include_empty=True)
+    export = ResearcherExport(spark, f"{_snapshot_output(spark, root, 'researcher_works')}/{new_run_id()}", {"rows": WORKS_EXPORT_SCHEMA})
+    export.write({"rows": works}, manifest, "rows", rebuild=True, include_empty=True)
     return export.read("rows").select(*analytics.WORK_COLUMNS)
 
 

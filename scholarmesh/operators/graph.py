@@ -67,7 +67,7 @@ def coauthor_hll(authorships: DataFrame, lg_k: int = 12) -> DataFrame:
     any shuffle."""
     pairs = authorships.select("work_id", "author_id").where(
         F.col("author_id").isNotNull() & F.col("work_id").isNotNull()).distinct()
-    sketches = pairs.groupBy("work_id").agg(F.hll_sketch_agg("author_id", lg_k).alias("s"))
+    sketches = materialize(pairs.groupBy("work_id").agg(F.hll_sketch_agg("author_id", lg_k).alias("s")), "sketches")
     per_author = pairs.join(sketches, "work_id").groupBy("author_id").agg(F.hll_union_agg("s").alias("u"))
     est = F.hll_sketch_estimate("u").cast("double") - F.lit(1.0)
     return per_author.select("author_id", F.greatest(est, F.lit(0.0)).alias("approx_coauthors"))

@@ -18,7 +18,8 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, on: str | list[str]) -> Da
     not_null = F.lit(True)
     for c in cols:
         not_null = not_null & F.col(c).isNotNull()
-    wanted = keys.select(*cols).where(not_null).distinct()
+    # Not made distinct: AQE splits a busy key only when both sides come straight from a shuffle.
+    wanted = keys.select(*cols).where(not_null)
     return big.join(wanted, cols, "left_semi")
 
 
@@ -27,14 +28,12 @@ def expand_to_authorships(rows: DataFrame, authorships: DataFrame, work_col: str
 
     Each row becomes one row per authorship of its work; a row whose work is
     null, unknown or has no authorships stays once with null authorship
-    fields.  Only authorships of the needed works are read (semi-join), and the
-    set of works that have authorships is aggregated before it is shuffled, so a
-    work with millions of authors never lands in one task.
+    fields.  One direct inner join, whose busy works AQE can split, and an
+    anti-join against the works that have authorships, which are aggregated
+    before they are shuffled: a work with millions of authors never lands in one task.
     """
-    needed = rows.select(work_col).where(F.col(work_col).isNotNull()).distinct()
-    auth = authorships.join(needed, work_col, "left_semi")
-    with_authors = auth.select(work_col).distinct()
-    matched = rows.join(auth, work_col, "inner")
+    with_authors = authorships.select(work_col).distinct()
+    matched = rows.join(authorships, work_col, "inner")
     unmatched = rows.join(with_authors, work_col, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 

@@ -36,12 +36,13 @@ def containment_hits(queries: DataFrame, query_keys: list[str], q_tokens: str,
                            F.size(F.array_except(F.col(n_tokens), F.col(q_tokens))).cast("int"))
 
 
-def top_k(df: DataFrame, partition_by: list[str], order_by: list, k: int, rank_col: str = "search_rank") -> DataFrame:
-    """Keep the first ``k`` rows per group by ``order_by`` and number them from 1.
+def top_k(df: DataFrame, partition_by: list[str], order_by: list, k: int | None, rank_col: str = "search_rank") -> DataFrame:
+    """Keep the first ``k`` rows (all without ``k``) per group by ``order_by`` and number them from 1.
 
     Planned as a window with a group limit, which Spark also applies before the
     shuffle, so even a group holding a third of all rows sends at most ``k`` rows
     per map task."""
     from pyspark.sql import Window
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    ranked = df.withColumn(rank_col, F.row_number().over(w))
+    return ranked if k is None else ranked.where(F.col(rank_col) <= k)

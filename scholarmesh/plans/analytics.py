@@ -74,10 +74,9 @@ def researcher_h_index(works: DataFrame) -> DataFrame:
     per_value = d.groupBy("researcher_id", "c").agg(F.count(F.lit(1)).alias("k"))
     w = Window.partitionBy("researcher_id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
     per_value = per_value.withColumn("n_at_least", F.sum("k").over(w))
-    h = per_value.groupBy("researcher_id").agg(F.max(F.least("c", "n_at_least")).cast("int").alias("h_index"))
-    totals = d.groupBy("researcher_id").agg(F.count(F.lit(1)).alias("n_works"),
-                                            F.sum("c").cast("bigint").alias("total_citations"))
-    return totals.join(h, "researcher_id").select("researcher_id", "n_works", "total_citations", "h_index")
+    return per_value.groupBy("researcher_id").agg(
+        F.sum("k").alias("n_works"), F.sum(F.col("k") * F.col("c")).cast("bigint").alias("total_citations"),
+        F.max(F.least("c", "n_at_least")).cast("int").alias("h_index"))
 
 
 def profile_overlap(works: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ def name_search_hits(t: Tables, name_keys: DataFrame | None = None) -> DataFrame
     return hits.groupBy("researcher_id", "author_id").agg(F.min("extra_tokens").alias("extra_tokens"))
 
 
-def name_search_candidates(t: Tables, k: int = MAX_CANDIDATES, name_keys: DataFrame | None = None) -> DataFrame:
-    """Up to ``k`` ranked candidate profiles per researcher: fewest extra tokens,
+def name_search_candidates(t: Tables, k: int | None = MAX_CANDIDATES, name_keys: DataFrame | None = None) -> DataFrame:
+    """Up to ``k`` (all without it) ranked candidate profiles per researcher: fewest extra tokens,
     then most citations (unknown last), then lowest author_id."""
     cites = t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"), "cited_by_count")
     ranked = top_k(name_search_hits(t, name_keys).join(cites, "author_id", "left"), ["researcher_id"],

@@ -121,7 +121,10 @@ def alias_name_scores(t: Tables) -> DataFrame:
     best = (scored.groupBy("researcher_id", "full_name", "author_id")
             .agg(F.min_by(F.struct("score", "name"),
                           F.struct((-F.col("score")).alias("s"), "name_rank", "name")).alias("b")))
-    return (keyed.join(best, ["researcher_id", "full_name", "author_id"], "left")
+    best = best.select(*[F.col(c).alias(f"_{c}") for c in ("researcher_id", "full_name", "author_id")], "b")
+    same = ((F.col("researcher_id") == F.col("_researcher_id")) & (F.col("author_id") == F.col("_author_id"))
+            & F.col("full_name").eqNullSafe(F.col("_full_name")))  # a researcher may have no full name
+    return (keyed.join(best, same, "left")
             .select("researcher_id", "full_name", "author_id",
                     F.col("b.name").alias("best_name"),
                     F.coalesce(F.col("b.score"), F.lit(0)).alias("best_score")))

@@ -19,8 +19,10 @@ def duplicate_doi_works(t: Tables) -> DataFrame:
 def catalog_doi_rejects(t: Tables) -> DataFrame:
     """Works whose DOI cannot serve as a join key, with the first matching reason."""
     w = t.works.select("work_id", "doi", F.trim("doi").alias("_t"))
-    shared = w.where(F.col("_t").isNotNull()).groupBy("_t").agg(F.count(F.lit(1)).alias("_n"))
-    w = w.join(shared, "_t", "left")
+    # Only shared DOIs are joined; works without a DOI stay out of the shuffle.
+    shared = w.where("_t != ''").groupBy("_t").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    known = F.coalesce(F.col("_t") != "", F.lit(False))
+    w = w.where(known).join(shared, "_t", "left").unionByName(w.where(~known), allowMissingColumns=True)
     reason = (F.when(F.col("doi").isNull() | (F.trim("doi") == ""), "no_doi")
               .when(~F.col("_t").rlike(r"^10\..*/"), "bad_doi")
               .when(F.col("doi") != F.lower("doi"), "not_lower")

@@ -1,99 +1,107 @@
 """Folder readers: per-researcher list files, crosswalk files with a title row,
 stored paged catalog responses and stored per-DOI index responses.
 
-Row numbers inside a file come from the split offset of each row's block and
-its position inside the block, combined through a per-file prefix sum over
-blocks; no file is ever read by a single task just to number its lines.
+List and crosswalk files are small and many.  Each is parsed whole by a CSV
+parser inside a Spark task, so quoted commas and line breaks, any order of
+columns and any number of them are read right.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import url_number
-from scholarmesh.operators.projections import pick_id_column
+from scholarmesh.session import ship_package
+
+CELLS_SCHEMA = "file_name string, row_no bigint, cells map<string,string>"
+
 
+def _scan_cells(spark: SparkSession, folder: str, glob: str, find_header: Callable[[list[list[str]]], int | None]) -> DataFrame:
+    """Rows of all CSV files in ``folder`` that match ``glob``, as cells by trimmed header
+    name (empty cells null; of equal names the first counts).
 
-def _decoded_file_name() -> F.Column:
-    # _metadata.file_name is URL-encoded; keep a literal '+' before decoding.
-    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+    ``find_header`` gives the header's place among a file's lines, or None to skip the
+    file.  Blank lines do not count; ``row_no`` starts at 1 after the header."""
+    ship_package(spark)
+    kind = pa.map_(pa.string(), pa.string())
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                text = content.decode("utf-8-sig", errors="replace")
+                lines = [line for line in csv.reader(io.StringIO(text, newline="")) if line]
+                at = find_header(lines)
+                if at is None:
+                    continue
+                names = [name.strip() for name in lines[at]]
+                rows = [list({n: c or None for n, c in reversed(list(zip(names, line)))}.items()) for line in lines[at + 1:]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path.rsplit("/", 1)[-1]] * len(rows), pa.string()),
+                     pa.array(range(1, len(rows) + 1), pa.int64()), pa.array(rows, kind)],
+                    names=["file_name", "row_no", "cells"])
 
-def number_rows(df: DataFrame, file_col: str = "file_name", out_col: str = "row_no") -> DataFrame:
-    """Add the 1-based order of each row within its file.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    return files.mapInArrow(parse, CELLS_SCHEMA)
 
-    ``df`` must carry ``_block`` (split start offset) and ``_pos`` (a per-task
-    increasing id) taken right after the scan.  Rows of one block are read in
-    file order by one task, so ``_pos - min(_pos)`` is the row's place in its
-    block; a prefix sum over the (few) blocks of each file gives the offset."""
-    blocks = df.groupBy(file_col, "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = df.join(blocks.select(file_col, "_block", "_first", "_offset"), [file_col, "_block"], "inner")
-    return (out.withColumn(out_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
-            .drop("_block", "_pos", "_first", "_offset"))
 
+def _cells(names: dict[str, str]) -> list:
+    return [F.col("cells")[source].alias(name) for name, source in names.items()]
 
-LIST_FILE_SCHEMA = "doi string, prism_doi string, dc_title string, title string"
+
+LIST_COLUMNS = {"doi": "doi", "prism_doi": "prism:doi", "dc_title": "dc:title", "title": "title"}
 
 
 def scan_publication_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """One row per data line of every list CSV in ``folder`` matching ``glob``:
-    file name as written, 1-based row number, and the four cells (empty -> null).
+    file name as written, 1-based row number, and the cells of the columns ``doi``,
+    ``prism:doi``, ``dc:title`` and ``title``, wherever they stand (empty or missing -> null).
     Files of other extensions are ignored."""
-    df = (spark.read.schema(LIST_FILE_SCHEMA).option("header", True).option("pathGlobFilter", glob)
-          .option("multiLine", False).csv(folder))
-    df = df.select(_decoded_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos"), *LIST_FILE_SCHEMA_COLS)
-    return number_rows(df).select("file_name", "row_no", *LIST_FILE_SCHEMA_COLS)
-
+    rows = _scan_cells(spark, folder, glob, lambda lines: 0 if lines else None)
+    return rows.select("file_name", "row_no", *_cells(LIST_COLUMNS))
 
-LIST_FILE_SCHEMA_COLS = ["doi", "prism_doi", "dc_title", "title"]
 
 CROSSWALK_FLAG = "unique_author_first_appearance"
 CROSSWALK_FILE_COLUMNS = ["title", "doi", "index_position", "catalog_work_id", "catalog_author_id", CROSSWALK_FLAG]
-_MAX_CELLS = 16
-
-
-def scan_crosswalk_files(spark: SparkSession, folder: str, glob: str = "*.csv",
-                         marker: str = CROSSWALK_FLAG, columns: list[str] | None = None) -> DataFrame:
-    """Read CSV files whose header row sits below a title block.
-
-    Per file, the header is the first line with a cell containing ``marker`` in
-    any case; header names are trimmed, and a file is skipped unless one then
-    equals ``marker`` exactly.  Later lines become rows keyed by header name,
-    numbered from 1 after the header."""
-    columns = columns or CROSSWALK_FILE_COLUMNS
-    schema = ", ".join(f"c{i} string" for i in range(_MAX_CELLS))
-    raw = (spark.read.schema(schema).option("header", False).option("pathGlobFilter", glob).csv(folder)
-           .select(_decoded_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos"),
-                   F.array(*[F.col(f"c{i}") for i in range(_MAX_CELLS)]).alias("cells")))
-    lines = number_rows(raw, out_col="line_no")
-    has_marker = F.exists("cells", lambda c: F.lower(c).contains(marker.lower()))
-    headers = (lines.where(has_marker).groupBy("file_name")
-               .agg(F.min_by(F.struct("line_no", "cells"), "line_no").alias("h"))
-               .select("file_name", F.col("h.line_no").alias("header_line"),
-                       F.transform("h.cells", lambda c: F.trim(c)).alias("names"))
-               .where(F.array_contains("names", marker)))
-    body = lines.join(headers, "file_name", "inner").where(F.col("line_no") > F.col("header_line"))
-    cell = lambda name: F.get(F.col("cells"), F.array_position(F.col("names"), F.lit(name)).cast("int") - 1)
-    blank_null = lambda c: F.when(c != F.lit(""), c)
-    return body.select("file_name", (F.col("line_no") - F.col("header_line")).alias("row_no"),
-                       *[blank_null(cell(n)).alias(n) for n in columns])
+
+
+def crosswalk_cells(spark: SparkSession, folder: str, glob: str = "*.csv", marker: str = CROSSWALK_FLAG) -> DataFrame:
+    """Rows (``file_name``, ``row_no``, ``cells`` by header name) of CSV files whose
+    header row sits below a title block.
+
+    Per file, the header is the first line with a cell containing ``marker`` in any
+    case; a file is skipped unless a trimmed name then equals ``marker`` exactly."""
+
+    def header(lines: list[list[str]]) -> int | None:
+        at = next((i for i, line in enumerate(lines) if any(marker.lower() in cell.lower() for cell in line)), None)
+        return at if at is not None and marker in [cell.strip() for cell in lines[at]] else None
+
+    return _scan_cells(spark, folder, glob, header)
+
+
+def scan_crosswalk_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """The standard crosswalk columns of :func:`crosswalk_cells`; a missing column is null."""
+    return crosswalk_cells(spark, folder, glob).select("file_name", "row_no", *_cells({c: c for c in CROSSWALK_FILE_COLUMNS}))
 
 
 AUTHOR_ID_COLUMNS = ["catalog_author_id", "id", "author_id"]
 
 
 def flagged_rows(rows: DataFrame, flag: str = CROSSWALK_FLAG, id_columns: list[str] | None = None) -> DataFrame:
-    """Rows whose flag reads as true ('TRUE', '1' or '1.0' after trim and upper-case)
-    with the catalog author number parsed from the first existing ID column;
-    rows without an author number are dropped."""
-    ok = F.upper(F.trim(F.col(flag))).isin("TRUE", "1", "1.0")
-    picked = pick_id_column(rows, id_columns or AUTHOR_ID_COLUMNS, "_id")
-    return (picked.where(ok).select("file_name", "row_no", url_number(F.col("_id"), "A").alias("author_id"))
+    """Rows of :func:`crosswalk_cells` whose flag reads as true ('TRUE', '1' or '1.0'
+    after trim and upper-case) with the catalog author number; rows without one are dropped.
+
+    The number comes from the first of ``id_columns`` that the row's file has, also
+    where that cell is empty."""
+    ok = F.upper(F.trim(F.col("cells")[flag])).isin("TRUE", "1", "1.0")
+    picked = F.coalesce(*[F.when(F.map_contains_key("cells", c), F.coalesce(F.col("cells")[c], F.lit("")))
+                          for c in id_columns or AUTHOR_ID_COLUMNS])
+    return (rows.where(ok).select("file_name", "row_no", url_number(picked, "A").alias("author_id"))
             .where(F.col("author_id").isNotNull()))
 
 
