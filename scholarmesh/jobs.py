@@ -436,3 +436,37 @@ def learned_profile_merge(spark, root):
 
 def index_position_shifts(spark, root):
     return crosswalk.index_position_shifts(_t(spark, root))
+
+
+# Impact and identity over the whole catalog ----------------------------------
+
+from scholarmesh.plans import identity, impact
+
+
+def country_collaborations(spark, root):
+    return impact.country_collaborations(_t(spark, root))
+
+
+def grant_cohort_output(spark, root):
+    t = _t(spark, root)
+    return impact.grant_cohort_output(t, analytics.list_researcher_works(t, _matches(t)))
+
+
+def normalized_citation_impact(spark, root):
+    t = _t(spark, root)
+    return impact.normalized_citation_impact(t, analytics.list_researcher_works(t, _matches(t)))
+
+
+def index_catalog_author_map(spark, root):
+    return identity.index_catalog_author_map(_t(spark, root))
+
+
+def resolve_papers_by_title(spark, root):
+    return identity.resolve_papers_by_title(_t(spark, root))
+
+
+def reconciled_author_links(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of each researcher by entered link, DOI, name search and crosswalk."""
+    t = _t(spark, root)
+    checked = bibliography.surname_checked_profiles(t, crosswalk.build_crosswalk(t))
+    return identity.reconciled_author_links(t, linking.link_by_doi(t), _matches(t), checked)

@@ -32,13 +32,21 @@ def researchers_from_filenames(lists: DataFrame) -> DataFrame:
         F.col("p.index_author_id").alias("index_author_id"), F.col("p.surnames").alias("surnames"))
 
 
+def list_doi():
+    """DOI of a list row: trimmed ``doi``, else ``prism_doi``; blank counts as none."""
+    return F.coalesce(_nonblank(F.trim(F.col("doi"))), _nonblank(F.trim(F.col("prism_doi"))))
+
+
+def list_title():
+    """Title of a list row: ``dc_title`` unless empty, else ``title``."""
+    return F.coalesce(F.when(F.col("dc_title") != F.lit(""), F.col("dc_title")), F.col("title"))
+
+
 def clean_publication_lists(lists: DataFrame) -> DataFrame:
     """One DOI (trimmed ``doi`` else ``prism_doi``) and one title per list row,
     tied to the file's researcher; rows without a DOI are dropped."""
     files = researchers_from_filenames(lists).select("file_name", "researcher_label", "index_author_id")
-    doi = F.coalesce(_nonblank(F.trim(F.col("doi"))), _nonblank(F.trim(F.col("prism_doi"))))
-    title = F.coalesce(F.when(F.col("dc_title") != F.lit(""), F.col("dc_title")), F.col("title"))
-    rows = lists.select("file_name", "row_no", doi.alias("doi"), title.alias("title")).where(F.col("doi").isNotNull())
+    rows = lists.select("file_name", "row_no", list_doi().alias("doi"), list_title().alias("title")).where(F.col("doi").isNotNull())
     return rows.join(files, "file_name", "inner").select(
         "file_name", "row_no", "researcher_label", "index_author_id", "doi", "title")
 
