@@ -97,7 +97,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_network(rows: np.ndarray, labels: np.ndarray, vectors: np.ndarray, epochs: int = 40) -> QualityModel:
+def fit_network(rows: np.ndarray, labels: np.ndarray, vectors: np.ndarray, steps: int = 4000) -> QualityModel:
     """Train on four fifths of the rows and calibrate the temperature on the rest.
 
     With labels of one kind only, or none, every score is their mean (one half)."""
@@ -114,21 +114,25 @@ def fit_network(rows: np.ndarray, labels: np.ndarray, vectors: np.ndarray, epoch
     order = random.permutation(len(rows))
     held, used = order[: len(order) // 5], order[len(order) // 5:]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in layers]
-    step = 0
-    for _ in range(epochs):
-        for batch in np.array_split(random.permutation(used), max(1, len(used) // 256)):
-            x, step = (rows[batch] - centre) / scale, step + 1
-            hidden = np.maximum(x @ layers[0] + layers[1], 0)
-            error = (_sigmoid(hidden @ layers[2] + layers[3]) - labels[batch, None]) / len(batch)
-            back = error @ layers[2].T * (hidden > 0)
-            for w, (m, v), g in zip(layers, moments, (x.T @ back, back.sum(0), hidden.T @ error, error.sum(0))):
-                g = g + 1e-4 * w
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= 0.003 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+    queue = np.empty(0, int)
+    for step in range(1, steps + 1):
+        if len(queue) < 128:
+            queue = np.concatenate((queue, random.permutation(used)))
+        batch, queue = queue[:128], queue[128:]
+        x = (rows[batch] - centre) / scale
+        hidden = np.maximum(x @ layers[0] + layers[1], 0)
+        error = (_sigmoid(hidden @ layers[2] + layers[3]) - labels[batch, None]) / len(batch)
+        back = error @ layers[2].T * (hidden > 0)
+        for w, (m, v), g in zip(layers, moments, (x.T @ back, back.sum(0), hidden.T @ error, error.sum(0))):
+            g = g + 1e-3 * w
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            w -= 0.003 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     if len(held):
-        logits, truth = model.logits(rows[held]), labels[held]
-        loss = {t: np.mean(np.logaddexp(0, np.where(truth > 0, -logits, logits) / t)) for t in np.geomspace(0.25, 8, 41)}
+        # Platt's targets, short of 0 and 1, keep separable labels from driving every score to an extreme.
+        logits, good = model.logits(rows[held]), labels[held] > 0
+        truth = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
+        loss = {t: np.mean(np.logaddexp(0, logits / t) - truth * logits / t) for t in np.geomspace(0.25, 16, 49)}
         model.temperature = float(min(loss, key=loss.get))
     return model
 
