@@ -123,6 +123,14 @@ def refresh_institution_lookup(spark: SparkSession, root: str, path: str | None
                     (F.col("k").isNull() & F.col("institution_key").isNotNull()).alias("is_new")))
 
 
+def append_new_institutions(t: Tables, path: str, run: int) -> None:
+    """Search the employers that the stored lookup at ``path`` lacks and append them,
+    marked with the ``run`` that added them.  Stored answers stay as they are."""
+    stored = t.spark.read.parquet(path)
+    new = materialize(discovery.refresh_institution_lookup(t, stored).where("is_new").drop("is_new"), "new-institutions")
+    append_rows(new.withColumn("added_in_run", F.lit(run)), path)
+
+
 def discover_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Tiered profile discovery; refreshes the stored lookup first, then
     overwrites the profile matches table."""
