@@ -222,20 +222,24 @@ def build_crosswalk(spark: SparkSession, root: str, rebuild: bool = False) -> Da
     return export.read("rows")
 
 
-def bibliography_summary(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
-    """Bibliography export (summary and works tables per researcher) read back through the manifest."""
+def _written_bibliography(spark: SparkSession, root: str, rebuild: bool) -> ResearcherExport:
+    """The bibliography export, after the researchers that it lacks are written; only their lists are read."""
     t = _t(spark, root)
     export = bibliography_export(spark, root)
-    bibliography.write_bibliography(t, crosswalk.build_crosswalk(t), export, rebuild)
-    return export.read("summary")
+    todo = export.pending(crosswalk.export_titles(t.publication_lists), rebuild)
+    lists = crosswalk.pending_lists(t.publication_lists, todo)
+    bibliography.write_bibliography(t, materialize(crosswalk.build_crosswalk(t, lists), "crosswalk"), export, rebuild)
+    return export
+
+
+def bibliography_summary(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    """Bibliography export (summary and works tables per researcher) read back through the manifest."""
+    return _written_bibliography(spark, root, rebuild).read("summary")
 
 
 def bibliography_details(spark: SparkSession, root: str) -> DataFrame:
     """Works of every surname-checked profile; written as the per-researcher works table."""
-    t = _t(spark, root)
-    export = bibliography_export(spark, root)
-    bibliography.write_bibliography(t, crosswalk.build_crosswalk(t), export, False)
-    return export.read("works")
+    return _written_bibliography(spark, root, False).read("works")
 
 
 def surname_checked_profiles(spark, root):

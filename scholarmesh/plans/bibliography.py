@@ -16,6 +16,7 @@ from scholarmesh.functions.names import fold_accents, strip_ws
 from scholarmesh.operators.joins import restrict_to_keys
 from scholarmesh.plans.crosswalk import researchers_from_filenames
 from scholarmesh.session import materialize
+from scholarmesh.sources.files import crosswalk_cells, file_versions, flagged_rows
 from scholarmesh.sources.tables import Tables
 
 
@@ -79,11 +80,38 @@ def write_bibliography(t: Tables, crosswalk: DataFrame, export, rebuild: bool =
     """Write the summary and works tables of every researcher with a passed
     profile who is not yet in ``export``'s manifest; the manifest entry is added
     only after both tables are written."""
-    checked = materialize(surname_checked_profiles(t, crosswalk))
-    names = matched_names(checked).select("researcher_key")
-    todo = export.pending(names, rebuild)
-    checked = checked.join(todo, "researcher_key", "left_semi")
-    details = materialize(bibliography_details(t, checked))
-    summary = bibliography_summary(checked, details)
+    todo = export.pending(crosswalk, rebuild)
+    checked = surname_checked_profiles(t, crosswalk.join(todo, "researcher_key", "left_semi"))
+    return _write_checked(t, materialize(checked, "checked-profiles"), export)
+
+
+def _write_checked(t: Tables, checked: DataFrame, export, inputs: DataFrame | None = None) -> str:
+    details = materialize(bibliography_details(t, checked), "bibliography-works")
+    summary = materialize(bibliography_summary(checked, details), "bibliography-summary")
     titles = summary.select("researcher_key", F.concat(F.lit("Researcher: "), F.col("researcher_key")).alias("title"))
+    if inputs is not None:
+        titles = titles.join(inputs.select("researcher_key", "input"), "researcher_key")
     return export.write({"summary": summary, "works": details}, titles, "works", rebuild=True, include_empty=True)
+
+
+def bibliography_from_files(t: Tables, folder: str, export, rebuild: bool = False) -> DataFrame:
+    """Bibliographies of the researchers whose crosswalks lie as CSV files in ``folder``.
+
+    The flagged authors of each file are checked against the surnames in its name; works
+    and totals follow for those that pass.  Researchers already written from the same file
+    are skipped.  The report ``skipped`` names the files of this run that give nothing, with
+    the reason.  Returns the summary of all finished researchers."""
+    versions = file_versions(t.spark, folder).withColumn("researcher_key", file_stem(F.col("file_name")))
+    todo = materialize(versions.join(export.pending(versions, rebuild), ["researcher_key", "input"], "left_semi"), "pending-files")
+    rows = materialize(crosswalk_cells(t.spark, folder).join(todo, "file_name", "left_semi"), "crosswalk-files")
+    flagged = flagged_rows(rows).select(file_stem(F.col("file_name")).alias("researcher_key"), "row_no", "author_id",
+                                        F.lit(True).alias("first_appearance"))
+    checked = materialize(surname_checked_profiles(t, flagged, todo), "checked-profiles")
+    _write_checked(t, checked, export, todo)
+
+    progress = (todo.join(rows.groupBy("file_name").agg(F.lit(True).alias("read")), "file_name", "left")
+                .join(checked.groupBy("researcher_key").agg(F.max("passed").alias("passed")), "researcher_key", "left"))
+    reason = (F.when(F.col("read").isNull(), "no rows under a flag column").when(F.col("passed").isNull(), "no flagged author")
+              .when(~F.col("passed"), "no author with a surname of the file name"))
+    export.report("skipped", progress.select("file_name", reason.alias("reason")).where("reason is not null"))
+    return export.read("summary")

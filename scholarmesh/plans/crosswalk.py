@@ -17,6 +17,8 @@ from scholarmesh.functions.authorlists import paper_authors, parse_literal_autho
 from scholarmesh.functions.identifiers import export_label, file_stem, parse_list_file_name
 from scholarmesh.operators.joins import expand_to_authorships, restrict_to_keys
 from scholarmesh.operators.search import top_k
+from scholarmesh.session import materialize
+from scholarmesh.sources.files import file_versions, scan_publication_files
 from scholarmesh.sources.tables import Tables
 
 
@@ -175,17 +177,38 @@ def export_titles(lists: DataFrame) -> DataFrame:
     return export_labels(lists).select(file_stem(F.col("file_name")).alias("researcher_key"), "title")
 
 
-def write_crosswalk(t: Tables, export, rebuild: bool = False) -> str:
+def pending_lists(lists: DataFrame, todo: DataFrame) -> DataFrame:
+    """List rows of the researchers in ``todo`` (``researcher_key``)."""
+    return lists.join(todo.select(F.col("researcher_key").alias("_k")), file_stem(F.col("file_name")) == F.col("_k"), "left_semi")
+
+
+def write_crosswalk(t: Tables, export, rebuild: bool = False, inputs: DataFrame | None = None) -> str:
     """Write the crosswalk of every researcher not yet in ``export``'s manifest
-    (all of them on rebuild).  Only pending files are read and aligned."""
-    lists = t.publication_lists
-    titles = export_titles(lists)
-    todo = export.pending(titles, rebuild)
-    pending_lists = lists.join(todo.withColumnRenamed("researcher_key", "_k"),
-                               file_stem(F.col("file_name")) == F.col("_k"), "left_semi")
-    rows = build_crosswalk(t, pending_lists)
-    return export.write({"rows": rows}, titles.join(todo, "researcher_key", "left_semi"), "rows",
-                        rebuild=True, include_empty=False)
+    (all of them on rebuild).  Only pending lists are aligned.
+
+    ``inputs`` (``researcher_key``, ``input``) names the version of each researcher's
+    list; one that has changed since is written again."""
+    titles = export_titles(t.publication_lists)
+    if inputs is not None:
+        titles = titles.join(inputs, "researcher_key")
+    todo = materialize(export.pending(titles, rebuild), "pending-lists")
+    return export.write({"rows": build_crosswalk(t, pending_lists(t.publication_lists, todo))},
+                        titles.join(todo, "researcher_key", "left_semi"), "rows", rebuild=True, include_empty=False)
+
+
+def crosswalk_from_files(t: Tables, folder: str, export, rebuild: bool = False) -> DataFrame:
+    """Crosswalk of the researchers whose publication lists lie as CSV files in ``folder``.
+
+    Files may name their columns in any order and have further ones.  Researchers already
+    written from the same file are skipped.  The report ``no_paper`` names those of this run
+    who are on none of their listed papers.  Returns the rows of all finished researchers."""
+    lists = materialize(scan_publication_files(t.spark, folder), "list-files")
+    key = file_stem(F.col("file_name")).alias("researcher_key")
+    inputs = file_versions(t.spark, folder).select(key, "input")
+    todo = materialize(export.pending(inputs, rebuild), "pending-files")
+    write_crosswalk(t.with_table("publication_lists", pending_lists(lists, todo)), export, True, inputs)
+    export.report("no_paper", todo.join(export.manifest(), ["researcher_key", "input"], "left_anti"))
+    return export.read("rows")
 
 
 def pending_researchers(lists: DataFrame, finished_keys: DataFrame, rebuild: bool = False) -> DataFrame:

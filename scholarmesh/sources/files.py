@@ -50,6 +50,14 @@ def _scan_cells(spark: SparkSession, folder: str, glob: str, find_header: Callab
     return files.mapInArrow(parse, CELLS_SCHEMA)
 
 
+def file_versions(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """``file_name`` and ``input`` (size and time of the last change) of each file in
+    ``folder``.  Contents are not read, so finished files are cheap to recognise."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    return found.select(F.substring_index("path", "/", -1).alias("file_name"),
+                        F.concat_ws(":", "length", F.unix_micros("modificationTime")).alias("input"))
+
+
 def _cells(names: dict[str, str]) -> list:
     return [F.col("cells")[source].alias(name) for name, source in names.items()]
 
@@ -89,7 +97,7 @@ def scan_crosswalk_files(spark: SparkSession, folder: str, glob: str = "*.csv")
     return crosswalk_cells(spark, folder, glob).select("file_name", "row_no", *_cells({c: c for c in CROSSWALK_FILE_COLUMNS}))
 
 
-AUTHOR_ID_COLUMNS = ["catalog_author_id", "id", "author_id"]
+AUTHOR_ID_COLUMNS = ["id", "catalog_author_id", "author_id"]
 
 
 def flagged_rows(rows: DataFrame, flag: str = CROSSWALK_FLAG, id_columns: list[str] | None = None) -> DataFrame:

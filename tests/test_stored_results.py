@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from scholarmesh import jobs
 from scholarmesh.operators.graph import edge_components
 from scholarmesh.operators.joins import expand_to_authorships
-from scholarmesh.plans import analytics, index_harvest, linking, quality
+from scholarmesh.plans import analytics, bibliography, index_harvest, linking, quality
 from scholarmesh.sources import files
+from scholarmesh.sources.exports import ResearcherExport
 from scholarmesh.sources.sinks import overwrite_table, read_current
 from scholarmesh.sources.tables import Tables
 
@@ -38,6 +39,33 @@ def test_crosswalk_files_pick_their_own_id_column(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [("a.csv", 1, 7), ("b.csv", 1, 5)]
 
 
+def test_bibliography_of_crosswalk_files(spark, tmp_path):
+    t = Tables(spark, "unused", {
+        "works": spark.createDataFrame([(1, "T", "10.1/a", 2020, 5), (2, "U", None, 2021, None)],
+                                       "work_id bigint, title string, doi string, publication_year int, cited_by_count bigint"),
+        "authorships": spark.createDataFrame([(1, 7), (2, 7), (1, 8), (1, 7)], "work_id bigint, author_id bigint"),
+        "authors": spark.createDataFrame([(7, "A. Ruíz"), (8, "Eva Sol")], "author_id bigint, display_name string")})
+    folder = tmp_path / "files"
+    folder.mkdir()
+    flag = files.CROSSWALK_FLAG
+    _write(folder / "Ana_Ruiz_91.csv", [["Researcher: Ana Ruiz"], [], [flag, "title", "author_id", "id"],
+                                        ["1", 'x, "y"\nz', "A8", "A7"], ["true", "t", "A7", "A8"], ["no", "t", "A7", "A7"]])
+    _write(folder / "Eva_Mar_92.csv", [[flag, "id"], ["TRUE", "A7"]])
+    _write(folder / "Leo_Paz_93.csv", [[flag, "id"], ["FALSE", "A7"]])
+    _write(folder / "Mia_Gil_94.csv", [["id"], ["A7"]])
+    export = ResearcherExport(spark, f"{tmp_path}/export", {"summary": bibliography.SUMMARY_SCHEMA, "works": bibliography.DETAILS_SCHEMA})
+    want = [("Ana_Ruiz_91", "A. Ruíz", 2, 5)]
+    assert [tuple(r) for r in bibliography.bibliography_from_files(t, str(folder), export).collect()] == want
+    skipped = {r.file_name[:3]: r.reason for r in export.read_report("skipped").collect()}
+    assert skipped == {"Eva": "no author with a surname of the file name", "Leo": "no flagged author", "Mia": "no rows under a flag column"}
+    # A second run keeps what is written and takes up a changed file.
+    _write(folder / "Eva_Sol_95.csv", [[flag, "id"], ["TRUE", "A8"]])
+    _write(folder / "Ana_Ruiz_91.csv", [[flag, "id"], ["TRUE", "A8"], ["TRUE", "A7"], ["TRUE", "A7"]])
+    again = bibliography.bibliography_from_files(t, str(folder), export).collect()
+    assert sorted(map(tuple, again)) == [*want, ("Eva_Sol_95", "Eva Sol", 1, 5)]
+    assert spark.read.parquet(export.manifest_path).groupBy("researcher_key").count().where("count > 1").count() == 1
+
+
 def test_current_version_holds_the_last_run_only(spark, tmp_path):
     for n in (3, 2):
         overwrite_table(spark.range(n), f"{tmp_path}/t")
