@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarmesh.llm.words import as_batches
+from scholarmesh.session import udf_partitions
 
 GRAM, WINDOW = 16, 64  # powers of two, as hashes and minima are built by doubling
 _BASE = 0x9E3779B97F4A7C15
@@ -89,7 +90,9 @@ def fingerprint_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Both passes below read this one shuffle. A stated number of partitions keeps them from being
+    # merged differently for each when executors come or go, which would lose or repeat documents.
+    placed = rows.repartitionByRange(udf_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
 
     def inner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All but a partition's last document, whose next one is elsewhere."""

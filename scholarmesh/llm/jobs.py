@@ -119,13 +119,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     ship_package(spark)
     groups = near_duplicates(docs)
     kept = groups.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    leaks = find_leaks(docs, _table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Documents without passages of the benchmark. Id and text together name a document
+    here, so one without an id, or with another's, is judged by its own text."""
+    named = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    leaks = find_leaks(named, _table(spark, root, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["leak"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
