@@ -86,7 +86,9 @@ def fingerprint_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     in text order, as hexadecimal digits), ``positions`` (where they start),
     ``near_edited`` and ``near_next`` (likeness to the edited text and to the next
     document).  A null text is an empty one.  Rows that share an id stand in the
-    order of a hash of their text.  A single document follows itself."""
+    order of a hash of their text.  A single document follows itself.
+
+    ``spark.sql.exchange.reuse`` must stay on, as it is by default."""
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
