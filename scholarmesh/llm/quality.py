@@ -1,13 +1,15 @@
 """Text quality classifier on random-indexing word vectors.
 
-Every word bucket has a fixed sparse random vector.  A bucket's context vector is
-the sum of its neighbours' random vectors over the whole corpus, so words used
-alike get like vectors without training or a vocabulary.  A document is the mean
-of its words' context vectors with a few counts, and a two-layer network whose
-probabilities are calibrated by a temperature scores it."""
+Every word has a fixed random vector, made of a sparse one of the whole word and
+those of its character n-grams.  A word's context vector is the sum of its neighbours'
+random vectors over the whole corpus, so words used alike get like vectors without
+training or a vocabulary.  A document is the mean of its words' context vectors and of
+their random vectors, which also describe words that are new or rare, with a few counts.
+A two-layer network whose probabilities are calibrated by a temperature scores it."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,61 +19,87 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarmesh.llm.words import BoundedCache, summed_over_tasks
+from scholarmesh.llm.words import summed_over_tasks
 
-BUCKETS, DIMENSIONS, NONZERO = 1 << 14, 32, 2
+BUCKETS, DIMENSIONS, NONZERO = 1 << 16, 32, 4
+WIDTH = 2 * DIMENSIONS + 4  # inputs of the network
 TRAINING_ROWS = 20_000  # the network learns from at most so many labelled documents
 HIDDEN = 32
+TEXTS, WORDS = 500, 1 << 17  # texts and words that are described at once
 
 
-def _bucket(word: bytes) -> int:
-    """A word counts by its last three characters: new words resemble known ones,
-    and case and signs at the end are kept."""
-    return xxhash.xxh3_64_intdigest(word.decode(errors="replace")[-3:].encode()) % BUCKETS
+CODES = 1 << 14
+_RANDOM = np.random.default_rng(7)
+# Each code's random vector: its places other than 0, doubled, with one added where it holds 1 and not -1.
+PLACES = (2 * _RANDOM.random((CODES, DIMENSIONS)).argsort(axis=1)[:, :NONZERO] + _RANDOM.integers(0, 2, (CODES, NONZERO)))
 
 
-def _buckets(text: bytes | None, cache: BoundedCache) -> np.ndarray:
-    words = (text or b"").split()
-    return np.fromiter(map(cache.__getitem__, words), np.int64, len(words))
+def _summed(owners: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
+    """Sums of the random vectors of ``codes``, one for each of ``count`` owners."""
+    cells = owners[:, None] * (2 * DIMENSIONS) + PLACES[codes]
+    signs = np.bincount(cells.ravel(), minlength=count * 2 * DIMENSIONS).reshape(count, DIMENSIONS, 2)
+    return signs[:, :, 1] - signs[:, :, 0]
+
+
+def _read(texts: list[bytes | None]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each text as numbers of its words, and the bucket and random vector of each number.
+
+    Case and signs count. The n-grams are runs of three bytes, a blank before and after the word included."""
+    kinds: defaultdict[bytes, int] = defaultdict()
+    kinds.default_factory = kinds.__len__
+    split = [(text or b"").split() for text in texts]
+    numbers = [np.fromiter(map(kinds.__getitem__, words), np.int64, len(words)) for words in split]
+    if not kinds:
+        return numbers, np.empty(0, np.int64), np.empty((0, DIMENSIONS), np.int32)
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, kinds), np.uint64, len(kinds))
+    lengths = np.fromiter(map(len, kinds), np.int64, len(kinds))
+    spelt = np.frombuffer(b" %b " % b" ".join(kinds), np.uint8).astype(np.uint32)
+    grams = (spelt[:-2] | spelt[1:-1] << 8 | spelt[2:] << 16) * np.uint32(0x9E3779B1) >> 18
+    grams = grams[spelt[1:-1] != ord(" ")]
+    owners = np.arange(len(kinds))
+    whole = _summed(owners, codes >> np.uint64(50), len(kinds))
+    spelling = _summed(np.repeat(owners, lengths), grams, len(kinds)) / lengths[:, None]
+    return numbers, (codes % np.uint64(BUCKETS)).astype(np.int64), np.rint(16 * whole + 32 * spelling).astype(np.int32)
 
 
 def context_vectors(texts: DataFrame) -> np.ndarray:
     """Unit context vectors of all word buckets, from every text of ``texts``."""
-    random = np.random.default_rng(7)
-    places = random.integers(0, DIMENSIONS, (NONZERO, BUCKETS))
-    signs = random.choice([-1, 1], (NONZERO, BUCKETS))
-    cache = BoundedCache(_bucket)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for start in range(0, batch.num_rows, 500):
+        sums = total.reshape(BUCKETS, DIMENSIONS)
+        for start in range(0, batch.num_rows, TEXTS):
+            numbers, buckets, random = _read(batch["text"].slice(start, TEXTS).to_pylist())
             # A gap between texts keeps their words from being neighbours.
-            parts = [np.append(_buckets(t, cache), -1) for t in batch["text"].slice(start, 500).to_pylist()]
-            words = np.concatenate(parts)
-            left, right = words[:-1], words[1:]
-            near = (left >= 0) & (right >= 0)
-            left, right = left[near], right[near]
-            for one, other in ((left, right), (right, left)):
-                for k in range(NONZERO):
-                    cells = one * (2 * DIMENSIONS) + 2 * places[k, other] + (signs[k, other] > 0)
-                    total += np.bincount(cells, minlength=len(total))
-
-    sums = summed_over_tasks(texts, add, BUCKETS * DIMENSIONS * 2).reshape(BUCKETS, DIMENSIONS, 2)
-    vectors = (sums[:, :, 1] - sums[:, :, 0]).astype(np.float32)
+            gap = len(buckets)
+            buckets, random = np.append(buckets, BUCKETS), np.append(random, np.zeros((1, DIMENSIONS), np.int32), axis=0)
+            line = np.concatenate([[gap], *(np.append(words, gap) for words in numbers)])
+            for a in range(1, len(line) - 1, WORDS):
+                b = min(a + WORDS, len(line) - 1)
+                order = np.argsort(buckets[line[a:b]], kind="stable") + a
+                into = buckets[line[order]]
+                first = np.flatnonzero(np.diff(into, prepend=-1))
+                near = np.add.reduceat(random[line[order - 1]] + random[line[order + 1]], first, axis=0)
+                known = into[first] < BUCKETS
+                sums[into[first][known]] += near[known]
+
+    vectors = summed_over_tasks(texts, add, BUCKETS * DIMENSIONS).reshape(BUCKETS, DIMENSIONS).astype(np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
-def document_vectors(texts: list[bytes | None], vectors: np.ndarray, cache: BoundedCache) -> np.ndarray:
-    """One row for each text: its mean word vector, the share of different words, of
-    words that repeat the one before, and the logarithms of its words and of their length."""
-    out = np.zeros((len(texts), DIMENSIONS + 4), np.float32)
-    for row, text in zip(out, texts):
-        words = _buckets(text, cache)
-        if count := len(words):
-            counts = np.bincount(words, minlength=0)
-            kinds = np.flatnonzero(counts)
-            row[:DIMENSIONS] = counts[kinds] @ vectors[kinds] / count
-            row[DIMENSIONS:] = (len(kinds) / count, np.mean(words[1:] == words[:-1]) if count > 1 else 0,
-                                np.log1p(count) / 5, np.log(len(text) / count))
+def document_vectors(texts: list[bytes | None], vectors: np.ndarray) -> np.ndarray:
+    """One row for each text: its mean context vector and random vector, the share of different
+    words, of words that repeat the one before, and the logarithms of its words and of their length."""
+    out = np.zeros((len(texts), WIDTH), np.float32)
+    for start in range(0, len(texts), TEXTS):
+        part = texts[start:start + TEXTS]
+        numbers, buckets, random = _read(part)
+        described = np.concatenate((vectors[buckets], random / np.float32(16)), axis=1, dtype=np.float32)
+        for row, text, words in zip(out[start:], part, numbers):
+            if count := len(words):
+                kinds, counts = np.unique(words, return_counts=True)
+                row[:-4] = counts.astype(np.float32) @ described[kinds] / count
+                row[-4:] = (len(kinds) / count, np.mean(words[1:] == words[:-1]) if count > 1 else 0,
+                            np.log1p(count) / 5, np.log(len(text) / count))
     return out
 
 
@@ -103,8 +131,7 @@ def fit_network(rows: np.ndarray, labels: np.ndarray, vectors: np.ndarray, steps
     With labels of one kind only, or none, every score is their mean (one half)."""
     centre, scale = (rows.mean(0), rows.std(0) + 1e-3) if len(rows) else (0.0, 1.0)
     random = np.random.default_rng(11)
-    width = DIMENSIONS + 4
-    layers = [random.normal(0, np.sqrt(2 / width), (width, HIDDEN)), np.zeros(HIDDEN),
+    layers = [random.normal(0, np.sqrt(2 / WIDTH), (WIDTH, HIDDEN)), np.zeros(HIDDEN),
               random.normal(0, np.sqrt(1 / HIDDEN), (HIDDEN, 1)), np.zeros(1)]
     model = QualityModel(vectors, centre, scale, layers)
     if len(set(labels.tolist())) < 2:
@@ -155,9 +182,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = BoundedCache(_bucket)
         for batch in batches:
-            rows = document_vectors(batch["text"].to_pylist(), vectors, cache)
+            rows = document_vectors(batch["text"].to_pylist(), vectors)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], pa.array(list(rows), pa.list_(pa.float32()))],
                                              names=["doc_id", "quality", "row"])
 
@@ -165,7 +191,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).join(
         F.broadcast(sample), "doc_id").select("doc_id", "text", "quality")
     found = sorted(map(tuple, known.mapInArrow(describe, "doc_id long, quality int, row array<float>").limit(2 * training_rows).collect()))
-    rows = np.array([r for *_, r in found], np.float32).reshape(-1, DIMENSIONS + 4)
+    rows = np.array([r for *_, r in found], np.float32).reshape(-1, WIDTH)
     return fit_network(rows, np.array([q for _, q, _ in found], np.float32), vectors)
 
 
@@ -173,9 +199,8 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
     """Probability that a text is good; a null text is scored as an empty one."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = BoundedCache(_bucket)
         for texts in batches:
-            yield pa.array(model.probabilities(document_vectors(texts.to_pylist(), model.vectors, cache)), pa.float64())
+            yield pa.array(model.probabilities(document_vectors(texts.to_pylist(), model.vectors)), pa.float64())
 
     column = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(score, "double")(column.cast("binary"))

@@ -221,3 +221,13 @@ def test_quality_on_held_out_labels(spark, docs, empty):
     assert sum((r.s >= 0.5) == (r.doc_id % 3 > 0) for r in held) >= 0.97 * len(held)
     bare = quality.fit_quality_model(empty, labels.limit(0))
     assert docs.select(quality.quality_score("text", bare)).first()[0] == pytest.approx(0.5)
+
+
+def test_quality_tells_words_with_equal_endings_apart(spark, docs):
+    rng = random.Random(9)
+    stems = [[words(rng, 1) for _ in range(200)] for _ in range(2)]
+    texts = [" ".join(rng.choice(stems[i % 2]) + "ino" for _ in range(40)) for i in range(600)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality.fit_quality_model(made, made.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
+    held = made.where(quality.held_out("doc_id")).select("doc_id", quality.quality_score("text", model).alias("s")).collect()
+    assert sum((r.s >= 0.5) == (r.doc_id % 2 > 0) for r in held) >= 0.97 * len(held)
