@@ -2,10 +2,12 @@
 
 An item that occurs with at most k edits contains, when it is cut into k + 1
 pieces, at least one piece unchanged.  So exact piece hits (Aho-Corasick) give
-every candidate place, and Myers' bit-parallel edit distance verifies it."""
+every candidate place, and Myers' bit-parallel edit distance verifies it.  Short
+items would also turn up inside longer words, so they must be whole words of a text."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -16,9 +18,13 @@ from pyspark.sql import functions as F
 from scholarmesh.llm.words import as_batches
 
 ERROR_SHARE = 0.05      # edits allowed for each character of an item
-LEAST_CHARS = 40        # shorter items are too common as text to show a leak
+SHORT_CHARS = 40        # shorter items count only between word boundaries
 BLOCK_CHARS = 8_000_000  # characters of test items searched for at once
 
+# Thai to Burmese, Khmer, kana and Han are written without blanks: any place next to such a letter may be a boundary.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
 Item = tuple[int, str, int]  # id, text, allowed edits
 
 
@@ -33,8 +39,14 @@ def pieces(text: str, errors: int) -> list[tuple[int, str]]:
     return [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def passage_distance(item: str, masks: dict[str, int], text: str) -> int:
-    """Fewest edits between ``item`` and any passage of ``text`` (Myers' bit vectors).
+def is_boundary(text: str, place: int) -> bool:
+    """Whether a word may begin or end before the letter at ``place`` of a plain text."""
+    around = text[max(0, place - 1):place + 1]
+    return place in (0, len(text)) or " " in around or UNSPACED.search(around) is not None
+
+
+def passage_distance(item: str, masks: dict[str, int], text: str, whole: bool = False) -> int:
+    """Fewest edits between ``item`` and any passage of ``text``, or the ``whole`` text (Myers' bit vectors).
 
     ``masks`` holds for each letter the bits of its places in the item."""
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
@@ -48,8 +60,22 @@ def passage_distance(item: str, masks: dict[str, int], text: str) -> int:
         elif fall & top:
             distance -= 1
             least = min(least, distance)
-        rise <<= 1
+        rise = rise << 1 | whole
         up, down = (fall << 1 | ~(across | rise)) & full, rise & across & full
+    return distance if whole else least
+
+
+def word_distance(item: str, masks: dict[str, int], text: str, errors: int, start: int, stop: int) -> int:
+    """Fewest edits between ``item`` and a passage between ``start`` and ``stop`` that begins and ends
+    at word boundaries; more than ``errors`` if there is none within them."""
+    least, stop = errors + 1, min(stop, len(text))
+    for a in range(max(0, start), stop):
+        if text[a] != " " and is_boundary(text, a):
+            for b in range(max(a + 1, a + len(item) - errors), min(a + len(item) + errors, stop) + 1):
+                if text[b - 1] != " " and is_boundary(text, b):
+                    least = min(least, passage_distance(item, masks, text[a:b], whole=True))
+                    if not least:
+                        return 0
     return least
 
 
@@ -86,7 +112,10 @@ class ItemSearch:
                 masks = self.masks[number] = {}
                 for i, letter in enumerate(item):
                     masks[letter] = masks.get(letter, 0) | 1 << i
-            distance = min(passage_distance(item, self.masks[number], text[max(0, a):b]) for a, b in places)
+            if len(item) < SHORT_CHARS:
+                distance = min(word_distance(item, self.masks[number], text, errors, a, b) for a, b in places)
+            else:
+                distance = min(passage_distance(item, self.masks[number], text[max(0, a):b]) for a, b in places)
             if distance <= errors:
                 yield item_id, distance
 
@@ -95,7 +124,7 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, error_share: float) -
     """Usable items in blocks of bounded size; the driver holds one partition of them at a time."""
     rows = benchmark.select(F.col(item_id).cast("long").alias("i"), plain_text(text).alias("t"))
     block, size = [], 0
-    for key, value in rows.where(F.length("t") >= LEAST_CHARS).distinct().toLocalIterator():
+    for key, value in rows.where(F.length("t") > 0).distinct().toLocalIterator():
         if block and size + len(value) > BLOCK_CHARS:
             yield block
             block, size = [], 0
@@ -110,8 +139,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR
     the nearest passage), one row for each document row and item found in it.
 
     Case, punctuation and white space do not count.  An item may differ by one edit
-    for every 20 characters.  Null or empty texts leak nothing, nor do items of fewer
-    than 40 characters.  Items are searched in blocks, each in one pass over whole
+    for every 20 characters.  Items of fewer than 40 characters count only as whole
+    words, so an item of one common word is found in every document that uses it.
+    Null or empty texts leak nothing.  Items are searched in blocks, each in one pass over whole
     texts, so neither table has a size limit.  Null ids are kept as they are."""
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), plain_text(text).alias("text"))
 

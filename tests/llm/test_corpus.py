@@ -110,6 +110,15 @@ def test_leaks_equal_plain_edit_distance(spark, docs):
         assert decontamination.passage_distance(a, masks, b) == plain(a, b)
 
 
+def test_short_items_leak_as_whole_words(spark):
+    items = [(1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "Art"), (4, "?!")]
+    texts = ["Q: what is the capital of france - Paris", "so what is the capitol of France", "what is the capital of francesca", "请问法国的首都是哪里呢",
+             "a party starts", "modern ART.", "somewhat is the capital of France", "what was the capitol of France", "art art"]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0), (1, 1, 1), (3, 2, 0), (5, 3, 0), (8, 3, 0)]
+
+
 def test_shards_hold_every_record_once(docs, rows, empty):
     for limit in (32 << 20, 2000):
         out = sharding.shuffle_into_shards(docs, shards=7, bucket_bytes=limit).collect()
