@@ -37,24 +37,38 @@ def curated_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def url_tokens(url: str, host: Column, path: Column) -> Column:
-    """At most eight tokens of an address, each marked with the part it comes from;
-    digits count alike, so that numbered pages share tokens."""
-    labels = F.split(host, r"\.")
-    alike = F.regexp_replace(path, r"[0-9]+", "0")
-    first = {
-        "top": F.element_at(labels, -1), "site": F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1),
-        "sub": F.when(F.size(labels) > 2, labels[0]), "folder": F.regexp_extract(alike, r"^/([^/]+)/", 1),
-        "name": F.regexp_extract(alike, r"/([^/]{1,40})/?$", 1), "type": F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})$", 1),
-        "query": F.regexp_extract(url, r"\?([^=&#]{1,40})", 1), "scheme": F.regexp_extract(url, r"^([A-Za-z]{1,10})://", 1),
+    """Every part of an address, each marked with its kind: all host labels, the site, all
+    folders and the name, its type, the names of all query parameters and the scheme.
+    Digits of the path count alike, so that numbered pages share tokens."""
+    labels, steps = F.split(host, r"\."), F.split(F.regexp_replace(F.rtrim(path, F.lit("/")), r"[0-9]+", "0"), "/")
+    last = F.size(labels) - 1
+    query = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
+    parts = {
+        "top": F.array(F.element_at(labels, -1)), "site": F.array(F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1)),
+        "label": F.slice(labels, 1, last), "folder": F.slice(steps, 1, F.size(steps) - 1), "name": F.array(F.element_at(steps, -1)),
+        "type": F.array(F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1)),
+        "query": F.transform(query, lambda q: F.substring_index(q, "=", 1)), "scheme": F.array(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*)://", 1)),
     }
-    marked = [F.when(value != "", F.concat(F.lit(f"{part}:"), value)) for part, value in first.items()]
-    return F.array_compact(F.array(*marked))
+    marked = [F.transform(F.filter(values, lambda v: v != ""), lambda v, kind=kind: F.concat(F.lit(f"{kind}:"), v)) for kind, values in parts.items()]
+    return F.when(F.col(url).isNull(), F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(*marked)))
+
+
+def token_groups(examples: DataFrame) -> DataFrame:
+    """The frequent tokens (``token``) of (``tokens``, ``verdict``) rows, each with the ``item`` that it is mined as.
+
+    Tokens that occur in the same examples say the same and are one item. Without that, the
+    combinations of a long address that many examples share would double with each of its parts."""
+    spread = examples.select(F.xxhash64("tokens").cast("decimal(20,0)").alias("code"), F.explode("tokens").alias("token"))
+    least = examples.agg(F.count(F.lit(1)) * F.lit(LEAST_SUPPORT)).scalar()
+    often = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("code").alias("places")).where(F.col("n") >= least)
+    same = often.groupBy("n", "places").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return same.select(F.explode("tokens").alias("token"), "item")
 
 
 def mine_rules(examples: DataFrame) -> DataFrame:
     """Rules (``tokens``, ``verdict``, ``confidence``, ``support``) from (``tokens``, ``verdict``) rows.
 
-    Eight tokens have 255 combinations, so at most 255 / ``LEAST_SUPPORT`` are frequent, whatever the input."""
+    Only combinations in at least ``LEAST_SUPPORT`` of the examples are mined."""
     baskets = examples.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=LEAST_SUPPORT, minConfidence=LEAST_CONFIDENCE).fit(baskets)
     verdict = F.element_at("consequent", 1)
@@ -86,6 +100,10 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "ur
     judged = (read.withColumn("tokens", url_tokens("url", F.col("host"), F.col("path")))
               .withColumn("rule", rule).withColumn("given", verdicts[F.col("rule")]))
     examples = judged.where("given is not null").select("tokens", F.col("given").alias("verdict"))
+    groups = materialize(token_groups(examples), "url-tokens").agg(F.map_from_entries(F.collect_list(F.struct("token", "item"))).alias("items"))
+    as_items = F.array_distinct(F.array_compact(F.transform("tokens", lambda t: F.col("items")[t])))
+    judged = judged.withColumn("items", groups.scalar()).withColumn("tokens", as_items).drop("items")
+    examples = judged.where("given is not null").select("tokens", F.col("given").alias("verdict"))
     index = _rule_index(materialize(mine_rules(examples), "url-rules"))
     listed = F.flatten(F.transform(F.col("tokens"), lambda t: F.coalesce(F.col("index")[t], F.array())))
     fitting = F.filter(listed, lambda r: F.size(F.array_except(r["tokens"], F.col("tokens"))) == 0)

@@ -204,6 +204,16 @@ def test_url_verdicts(spark):
     assert url_filters.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_every_part_of_an_address_can_decide(spark):
+    deep = "/".join(f"part{c}" for c in "abcdefghijklmnopqrstuvwxyz")
+    urls = [f"https://{'m' if i % 2 else 'www'}.{('casino', 'garden')[i % 2]}.s{i}.net/{('x', 'y')[i // 2 % 2]}/{deep}/{i}" for i in range(80)]
+    rules = tuple((f"s{i}.net/", ("block", "allow")[i % 2]) for i in range(80))
+    asked = ["http://a.casino.new.org/", "http://a.garden.new.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls + asked)), "page_id long, url string")
+    out = {r.page.page_id: r.verdict for r in url_filters.judge_urls(pages, rules).collect()}
+    assert [out[80], out[81]] == ["block", "allow"]
+
+
 def test_only_maximal_conversations_stay(spark):
     """Logged turns made up for the test."""
     full = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye")]
