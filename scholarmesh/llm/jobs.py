@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from scholarmesh.llm.chat_format import format_chats
 from scholarmesh.llm.decontamination import find_leaks
 from scholarmesh.llm.fingerprints import fingerprint_edits
+from scholarmesh.llm.language import fit_language_model, identify_language
+from scholarmesh.llm.language import held_out as kept_from_languages
 from scholarmesh.llm.mixing import mix_sources
 from scholarmesh.llm.ngram_join import near_duplicates
 from scholarmesh.llm.quality import fit_quality_model, held_out, quality_score
 from scholarmesh.llm.sharding import shuffle_into_shards
+from scholarmesh.llm.token_alignment import align_tokenizers
 from scholarmesh.llm.token_counts import token_count
 from scholarmesh.llm.token_files import read_token_files, token_file_digest, write_token_files
 from scholarmesh.llm.url_filters import judge_urls
@@ -101,6 +104,19 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
 
 
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in each document; groups are given as a checksum."""
+    aligned = align_tokenizers(_table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    return aligned.withColumn("groups_sha256", F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document by a network trained on two thirds of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held = kept_from_languages("doc_id").alias("held_out")
+    return identify_language(docs, fit_language_model(docs)).select("doc_id", held, "lang_pred", "score")
+
+
 def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", quality_score("text", fit_quality_model(docs, labels)).alias("score"))
 

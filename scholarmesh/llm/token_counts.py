@@ -22,7 +22,7 @@ from scholarmesh.llm.words import BoundedCache
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that a vocabulary file writes for each byte: printable Latin-1
     bytes stand for themselves, the others for the code points from 256 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -35,7 +35,7 @@ class MergeCounter:
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.ranks: dict[tuple[bytes, bytes], int] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge

@@ -33,7 +33,7 @@ from scholarmesh.session import is_local_fs, local_path, materialize, work_dir
 MANIFEST = "part int, path string, n_tokens long, n_documents long"
 
 
-def _store(path: str) -> tuple[pafs.FileSystem, str]:
+def shared_store(path: str) -> tuple[pafs.FileSystem, str]:
     """File system and inner path of a shared folder's URI."""
     if is_local_fs(path):
         return pafs.LocalFileSystem(use_mmap=True), os.path.normpath(local_path(path))
@@ -110,7 +110,7 @@ class _SequenceWriter:
         self.length, self.room = length, length * rows
         self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length)),
                                  ("documents", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32()))])
-        store, inner = _store(path)
+        store, inner = shared_store(path)
         store.create_dir(os.path.dirname(inner), recursive=True)
         self.stream = store.open_output_stream(inner)
         self.writer = pa.ipc.new_file(self.stream, self.schema)
@@ -188,7 +188,7 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int = 1, se
 
 def stored_documents(path: str) -> Iterator[tuple[int | None, int, bytes]]:
     """(document id, tokens before it in the file, its ids as little-endian uint32) of a token file."""
-    store, inner = _store(path)
+    store, inner = shared_store(path)
     with store.open_input_file(inner) as source:
         reader = pa.ipc.open_file(source)
         start, pieces = 0, []
