@@ -92,6 +92,14 @@ def unlinked_researchers(spark, root):
     return linking.unlinked_researchers(_t(spark, root))
 
 
+def conflict_free_links(spark, root):
+    return linking.conflict_free_links(_t(spark, root))
+
+
+def misspelled_name_matches(spark, root):
+    return linking.misspelled_name_matches(_t(spark, root))
+
+
 def top_hit_links(spark, root):
     return linking.top_hit_links(_t(spark, root))
 
@@ -452,7 +460,7 @@ def index_position_shifts(spark, root):
 
 # Impact and identity over the whole catalog ----------------------------------
 
-from scholarmesh.plans import identity, impact
+from scholarmesh.plans import author_lists, identity, impact
 
 
 def country_collaborations(spark, root):
@@ -469,6 +477,10 @@ def normalized_citation_impact(spark, root):
     return impact.normalized_citation_impact(t, analytics.list_researcher_works(t, _matches(t)))
 
 
+def align_author_lists(spark, root):
+    return author_lists.align_author_lists(_t(spark, root))
+
+
 def index_catalog_author_map(spark, root):
     return identity.index_catalog_author_map(_t(spark, root))
 

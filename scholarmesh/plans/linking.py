@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from scholarmesh.functions.identifiers import (
     catalog_author_url, coerce_author_link, doi_url, index_identifier)
 from scholarmesh.functions.names import ascii_name_key, fold_accents, strip_ws, tokens
-from scholarmesh.functions.scoring import token_set_score
 from scholarmesh.operators.aggregates import group_aliases
 from scholarmesh.operators.joins import expand_to_authorships, restrict_to_keys
+from scholarmesh.operators.assignment import one_to_one
 from scholarmesh.operators.search import containment_hits, top_k
-from scholarmesh.session import materialize, udf_partitions
+from scholarmesh.operators.similarity import score_pairs, similar_names
+from scholarmesh.session import materialize
 from scholarmesh.sources.tables import Tables
 
 LINK_THRESHOLD = 90
@@ -96,17 +97,6 @@ def _author_names(t: Tables, author_ids: DataFrame, with_aliases: bool = True) -
     return names
 
 
-def _score_pairs(pairs: DataFrame, a_key: str, b_key: str) -> DataFrame:
-    """Attach ``score`` to pairs of keys, scoring each distinct key pair once.
-
-    The pairs are hash-partitioned on both keys into at least one partition per
-    core before deduplication, so the Python scoring step is spread over every
-    core even when the pair set is small in bytes."""
-    distinct = pairs.select(a_key, b_key).repartition(udf_partitions(pairs.sparkSession), a_key, b_key).distinct()
-    scored = distinct.withColumn("score", token_set_score(F.col(a_key), F.col(b_key)))
-    return pairs.join(scored, [a_key, b_key], "inner")
-
-
 def alias_name_scores(t: Tables) -> DataFrame:
     """Best score of each researcher name against each co-author of their paper,
     over the co-author's display name and every alias, with the name that gave it."""
@@ -117,7 +107,7 @@ def alias_name_scores(t: Tables) -> DataFrame:
              .select("researcher_id", "full_name", "author_id").distinct())
     names = _author_names(t, pairs).withColumn("name_key", ascii_name_key(F.col("name")))
     keyed = pairs.withColumn("full_key", ascii_name_key(F.col("full_name")))
-    scored = _score_pairs(keyed.join(names, "author_id", "inner"), "full_key", "name_key")
+    scored = score_pairs(keyed.join(names, "author_id", "inner"), "full_key", "name_key")
     best = (scored.groupBy("researcher_id", "full_name", "author_id")
             .agg(F.min_by(F.struct("score", "name"),
                           F.struct((-F.col("score")).alias("s"), "name_rank", "name")).alias("b")))
@@ -140,34 +130,40 @@ def score_name_pairs(t: Tables) -> DataFrame:
              .select("researcher_id", "full_name", "author_id", "display_name").distinct()
              .withColumn("a", ascii_name_key(F.col("full_name")))
              .withColumn("b", ascii_name_key(F.col("display_name"))))
-    return _score_pairs(pairs, "a", "b").select("researcher_id", "full_name", "author_id", "display_name",
+    return score_pairs(pairs, "a", "b").select("researcher_id", "full_name", "author_id", "display_name",
                                                 F.col("score").cast("int"))
 
 
-def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
-    """One row per researcher: the best-matching author of their known paper(s).
+def _scored_candidates(t: Tables, roster: DataFrame) -> DataFrame:
+    """All authorships of the works with each researcher's DOI(s), with the name's ``score``.
 
-    Candidates are all authorships of the works with the researcher's DOI(s);
-    a row without a work or authors is a score-0 candidate.  Ties break by
-    author_id, work_id, author_seq, doi, full_name (ascending, nulls last).
-    Below score 90 the author fields are null; work_id and score stay."""
-    roster = t.roster if roster is None else roster
-    rows = _roster_works(t, roster.where(F.col("researcher_id").isNotNull())
-                         .select("researcher_id", "full_name", "doi"))
+    A row without a work or authors is a candidate with a score of 0."""
+    rows = materialize(_roster_works(t, roster.where(F.col("researcher_id").isNotNull())
+                                     .select("researcher_id", "full_name", "doi")), "roster-works")
     cand = materialize(expand_to_authorships(rows, _authorships(t)))
     authored = cand.select("author_id").where(F.col("author_id").isNotNull())
     names = _author_names(t, authored).withColumn("name_key", ascii_name_key(F.col("name")))
     keys = (cand.where(F.col("author_id").isNotNull()).select("full_name", "author_id").distinct()
             .withColumn("full_key", ascii_name_key(F.col("full_name"))))
-    scored = (_score_pairs(keys.join(names, "author_id", "inner"), "full_key", "name_key")
+    scored = (score_pairs(keys.join(names, "author_id", "inner"), "full_key", "name_key")
               .groupBy("full_name", "author_id").agg(F.max("score").alias("score")))
+    same = (cand["author_id"] == scored["author_id"]) & cand["full_name"].eqNullSafe(scored["full_name"])
+    return cand.join(scored, same, "left").select(cand["*"], F.coalesce(scored["score"], F.lit(0)).cast("int").alias("score"))
+
+
+def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
+    """One row per researcher: the best-matching author of their known paper(s).
+
+    Candidates are all authorships of the works with the researcher's DOI(s);
+    a row without a work or authors is a score-0 candidate.  Ties break by
+    author_id, work_id, author_seq, doi, full_name, author_position (ascending, nulls last).
+    Below score 90 the author fields are null; work_id and score stay."""
+    cand = _scored_candidates(t, t.roster if roster is None else roster)
+    order = [F.desc("score"), *map(F.asc_nulls_last, ["author_id", "work_id", "author_seq", "doi", "full_name", "author_position"])]
+    best = materialize(top_k(cand, ["researcher_id"], order, 1, "_rank").drop("_rank"), "best-candidates")
+    authored = best.select("author_id")
     authors = restrict_to_keys(t.authors.select("author_id", "display_name"), authored, "author_id")
     aliases = group_aliases(restrict_to_keys(t.author_aliases, authored, "author_id"), authors)
-    cand = (cand.join(scored, ["full_name", "author_id"], "left")
-            .withColumn("score", F.coalesce(F.col("score"), F.lit(0)).cast("int")))
-    order = [F.desc("score"), F.asc_nulls_last("author_id"), F.asc_nulls_last("work_id"),
-             F.asc_nulls_last("author_seq"), F.asc_nulls_last("doi"), F.asc_nulls_last("full_name")]
-    best = top_k(cand, ["researcher_id"], order, 1, "_rank").drop("_rank")
     best = (best.join(authors, "author_id", "left")
             .join(aliases.select("author_id", "aliases"), "author_id", "left"))
     ok = F.col("score") >= LINK_THRESHOLD
@@ -181,6 +177,35 @@ def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
         "score")
 
 
+def conflict_free_links(t: Tables) -> DataFrame:
+    """Author links in which no catalog author goes to two researchers.
+
+    Pairs are those that DOI linking accepts, each with its highest score. In the order of
+    score (descending), researcher and author, a pair is linked unless its researcher or its author
+    has a link already. ``first_choice`` is the author that the researcher would get alone."""
+    scored = _scored_candidates(t, t.roster).where((F.col("score") >= LINK_THRESHOLD) & F.col("author_id").isNotNull())
+    pairs = materialize(scored.groupBy("researcher_id", "author_id").agg(F.max("score").alias("score")), "link-pairs")
+    rank = F.struct((-F.col("score")).alias("s"), "researcher_id", "author_id")
+    first = pairs.groupBy("researcher_id").agg(F.min(rank)["author_id"].alias("first_choice"))
+    return first.join(one_to_one(pairs, "researcher_id", "author_id", rank), "researcher_id", "left").select(
+        "researcher_id", "first_choice", "author_id", "score")
+
+
+def misspelled_name_matches(t: Tables) -> DataFrame:
+    """Author names close to those of unlinked researchers, typing errors included.
+
+    One row for each researcher's name key and author name key that score 90 or more; ``authors``
+    have that key, and ``author_id`` is given where only one has."""
+    queries = unlinked_name_keys(t).select("researcher_id", F.trim("query_key").alias("name_key")).where("name_key != ''").distinct()
+    names = (t.authors.select("author_id", F.trim(ascii_name_key(F.col("display_name"))).alias("author_key")).where("author_key != ''")
+             .groupBy("author_key").agg(F.count("*").alias("authors"), F.min("author_id").alias("author_id")))
+    names = materialize(names, "author-keys")
+    near = similar_names(queries.select(F.col("name_key").alias("key")), names.select(F.col("author_key").alias("key")), LINK_THRESHOLD)
+    near = near.select(F.col("left_key").alias("name_key"), F.col("right_key").alias("author_key"), "score")
+    return queries.join(near, "name_key").join(names, "author_key").select(
+        "researcher_id", "name_key", "author_key", "score", "authors", F.when(F.col("authors") == 1, F.col("author_id")).alias("author_id"))
+
+
 def convert_identifiers(t: Tables) -> DataFrame:
     """Identifier conversions tagged by kind: author URL -> number, index identifier
     -> digits, DOI -> DOI URL."""
@@ -233,21 +258,25 @@ def link_quality(t: Tables) -> DataFrame:
     return out.select("researcher_id", "prefilled", "linked", outcome.alias("outcome"))
 
 
+def unlinked_name_keys(t: Tables) -> DataFrame:
+    """Distinct name keys (``query_key``) of the researchers without an author link."""
+    return (t.roster.where(F.col("researcher_id").isNotNull() & F.col("full_name").isNotNull()
+                           & (F.col("author_url").isNull() | (strip_ws(F.col("author_url")) == "")))
+            .select("researcher_id", ascii_name_key(F.col("full_name")).alias("query_key")).distinct())
+
+
 def top_hit_links(t: Tables) -> DataFrame:
     """For unlinked researchers: the first name-search hit, accepted at score >= 90.
 
     Hits are authors whose display-name key contains every query token, ranked
     by extra tokens then author_id; only rank 1 is ever scored."""
-    queries = (t.roster.where(F.col("researcher_id").isNotNull() & F.col("full_name").isNotNull()
-                              & (F.col("author_url").isNull() | (strip_ws(F.col("author_url")) == "")))
-               .select("researcher_id", ascii_name_key(F.col("full_name")).alias("query_key")).distinct()
-               .withColumn("q_tokens", tokens(F.col("query_key"))))
+    queries = unlinked_name_keys(t).withColumn("q_tokens", tokens(F.col("query_key")))
     names = (t.authors.select("author_id", "display_name")
              .withColumn("name_key", ascii_name_key(F.col("display_name")))
              .withColumn("n_tokens", tokens(F.col("name_key"))))
     hits = containment_hits(queries, ["researcher_id", "query_key"], "q_tokens", names, "n_tokens")
     first = top_k(hits, ["researcher_id", "query_key"], [F.asc("extra_tokens"), F.asc("author_id")], 1, "_rank")
-    scored = _score_pairs(first, "query_key", "name_key").where(F.col("score") >= LINK_THRESHOLD)
+    scored = score_pairs(first, "query_key", "name_key").where(F.col("score") >= LINK_THRESHOLD)
     best = top_k(scored, ["researcher_id"], [F.desc("score"), F.asc("author_id")], 1, "_rank")
     return best.select("researcher_id", "author_id", "display_name", F.col("score").cast("int"))
 
