@@ -6,7 +6,7 @@ edge per member, to the group's smallest member, instead of all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scholarmesh.session import materialize
@@ -25,8 +25,7 @@ def edge_components(edges: DataFrame) -> DataFrame:
     of the longest path.  Each round's tables are written to the shared checkpoint
     folder, which cuts the lineage and lets AQE split the joins of busy nodes."""
     low, high = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    edges = materialize(edges.where("a != b").select(low, high).distinct(), "edges")
-    state = _fingerprint(edges)
+    edges, state = _stored(edges.where("a != b").select(low, high).distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
         least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
@@ -34,16 +33,18 @@ def edge_components(edges: DataFrame) -> DataFrame:
         edges = materialize(larger.distinct(), "edges")
         least = materialize(edges.groupBy("b").agg(F.min("a").alias("m")), "least")
         smaller = edges.join(least, "b").select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b"))
-        edges = materialize(smaller.where("a != b").distinct(), "edges")
-        before, state = state, _fingerprint(edges)
+        before = state
+        edges, state = _stored(smaller.where("a != b").distinct())
         if state == before:
             roots = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
             return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(roots)
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Number of edges and an order-free hash of them."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """The edges as a written table, with their number and an order-free hash, both taken while writing."""
+    seen = Observation()
+    observed = edges.observe(seen, F.count("*").alias("edges"), F.bit_xor(F.xxhash64("a", "b")).alias("hash"))
+    return materialize(observed, "edges"), seen.get
 
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
