@@ -28,16 +28,18 @@ def winnow(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(points) == 0:
         return np.empty(0, np.uint32), np.empty(0, np.uint32)
     rolling, factor, width = points.astype(np.uint64) + np.uint64(1), _BASE, 1
-    while width < GRAM and len(rolling) > width:
-        rolling = rolling[:-width] * np.uint64(factor) + rolling[width:]
-        factor, width = factor * factor % (1 << 64), width * 2
+    while width < min(GRAM, len(points)):
+        step = min(width, len(points) - width)  # two stretches overlap at the end of a short text
+        rolling = rolling[:-step] * np.uint64((factor + 2 * (width - step)) % (1 << 64)) + rolling[step:]
+        factor, width = factor * factor % (1 << 64), width + step
     rolling ^= rolling >> np.uint64(29)
     rolling *= np.uint64(0xBF58476D1CE4E5B9)
     # The low half counts down, so that among equal hashes the rightmost is the smallest.
     keys = (rolling & np.uint64(0xFFFFFFFF00000000)) | np.arange(0xFFFFFFFF, 0xFFFFFFFF - len(rolling), -1, dtype=np.uint64)
-    width = 1
-    while width < WINDOW and len(keys) > width:
-        keys, width = np.minimum(keys[:-width], keys[width:]), width * 2
+    grams, width = len(keys), 1
+    while width < min(WINDOW, grams):
+        step = min(width, grams - width)
+        keys, width = np.minimum(keys[:-step], keys[step:]), width + step
     kept = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
     return (kept >> np.uint64(32)).astype(np.uint32), (np.uint64(0xFFFFFFFF) - (kept & np.uint64(0xFFFFFFFF))).astype(np.uint32)
 
