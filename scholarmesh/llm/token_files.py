@@ -46,9 +46,9 @@ WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 def _unlike() -> re.Pattern:
     """Characters that Python's classes or lower case may treat otherwise than the
-    vocabulary: letter-like numbers, separators, controls, the capital sigma and
-    all beyond the basic plane."""
-    kinds = {"No", "Nl", "Zs", "Zl", "Zp", "Cc", "Cf"}
+    vocabulary: letter-like numbers, separators, controls, the capital sigma, those
+    that Python doesn't know yet and all beyond the basic plane."""
+    kinds = {"No", "Nl", "Zs", "Zl", "Zp", "Cc", "Cf", "Cn"}
     found = [chr(c) for c in range(1 << 16) if unicodedata.category(chr(c)) in kinds]
     return re.compile("[\u03a3\U00010000-\U0010ffff" + "".join(map(re.escape, set(found) - set(" \t\n\v\f\r"))) + "]")
 
@@ -224,7 +224,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     # One row per file: the running sum over them is small at any input size.
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    files = manifest.select("path", before.alias("before")).repartition("path")
+    files = manifest.select("path", before.alias("before")).repartitionByRange(max(manifest.count(), 1), "before")
     return files.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

@@ -250,3 +250,23 @@ def test_quality_tells_words_with_equal_endings_apart(spark, docs):
     model = quality.fit_quality_model(made, made.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
     held = made.where(quality.held_out("doc_id")).select("doc_id", quality.quality_score("text", model).alias("s")).collect()
     assert sum((r.s >= 0.5) == (r.doc_id % 2 > 0) for r in held) >= 0.97 * len(held)
+
+
+def test_words_of_every_letter_have_the_library_ids():
+    import sys
+    import unicodedata
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    encoder, library = token_files.WordEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    signs = [chr(c) for c in range(min(1 << 16, sys.maxunicode)) if unicodedata.category(chr(c)) != "Cs"]
+    texts = [f"a{c}b {c}{c} 1{c}" for c in signs]
+    ids = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [c for c, got, want in zip(signs, encoder.encode([t.encode() for t in texts]), ids) if got.tolist() != want] == []
+
+
+def test_near_duplicates_without_ids(spark):
+    ship_package(spark)
+    texts = [words(random.Random(i // 2), 40) for i in range(1000)]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(7, texts[0]), (8, texts[2])], "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert got == {(7, 7): 1, (8, 8): 1, (None, 7): 2, (None, 8): 2, (None, None): 996}
