@@ -16,10 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarmesh.operators.search import top_k
-
 WINDOW, HIDDEN = 64, 16
-TEXTS_OF_A_LANGUAGE = 1000  # the network learns from at most so many documents of each language
+TEXTS_OF_A_LANGUAGE = 1000  # the network learns from about so many documents at most of each language
 WINDOWS_OF_A_TEXT = 8  # and from so many windows of each, spread over the whole text
 TOGETHER = 1024  # windows that are read at once
 UNKNOWN = "und"
@@ -153,13 +151,16 @@ def held_out(doc_id: str) -> Column:
 def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     """Learn the languages of ``docs`` (``doc_id``, ``text``, ``lang``) that are not held out.
 
-    Of a language with more documents than TEXTS_OF_A_LANGUAGE, those with the smallest hash
-    are used. Documents without a language or of less than a window's length are not. None if nothing is left."""
+    Of a language with more documents than TEXTS_OF_A_LANGUAGE, about that many are used: those
+    whose id has a hash below the share wanted. Documents without a language or of less than a
+    window's length are not used. None if nothing is left."""
+    docs = docs.where(~held_out("doc_id") & F.col("lang").isNotNull())
+    shares = docs.groupBy("lang").agg((F.lit(TEXTS_OF_A_LANGUAGE) / F.count("*")).alias("share"))  # one row for each language
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
     data, last = F.col("text").cast("binary"), F.octet_length("text") - WINDOW
     windows = [F.substring(data, (last * i / max(WINDOWS_OF_A_TEXT - 1, 1)).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS_OF_A_TEXT)]
-    known = docs.where(~held_out("doc_id") & F.col("lang").isNotNull() & (last >= 0)).select(
-        "lang", F.xxhash64("doc_id", "text").alias("place"), F.array(*windows).alias("windows"))
-    rows = sorted(top_k(known, ["lang"], ["place", "windows"], TEXTS_OF_A_LANGUAGE).select("lang", "place", "windows").collect())
+    known = docs.join(F.broadcast(shares), "lang").where((place <= F.col("share")) & (last >= 0))
+    rows = sorted(known.select("lang", F.array(*windows).alias("windows")).collect())
     languages = sorted({row["lang"] for row in rows})
     if not rows:
         return None
