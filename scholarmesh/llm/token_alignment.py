@@ -14,6 +14,7 @@ tokens tells usual partners from chance ones:
 from __future__ import annotations
 
 import io
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,20 +23,20 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from scholarmesh.llm.perfect_hash import PerfectHash
-from scholarmesh.llm.token_counts import byte_letters
+from scholarmesh.llm.token_counts import PIECES, byte_letters
 from scholarmesh.llm.token_files import shared_store
 from scholarmesh.llm.words import as_batches
 from scholarmesh.session import materialize, udf_partitions, work_dir
 
 SLICE = 50_000  # pairs that share one hash function
 BRANCHES = 16  # partial sums of each slice
-TEXTS = 500  # texts that are aligned at once
+TEXTS = 300  # texts that are aligned at once
 WORDS = re.compile(r"\s*\S+|\s+")
 RARE_WORDS = re.compile(r"(?<=\S)(?=[ \n])")
 FIRST = " ."
@@ -49,6 +50,29 @@ class Vocabularies:
     b: bytes
 
 
+def byte_level_encoding(vocabulary: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """Encoder and tokens of a byte-level vocabulary whose ids follow its merges.
+
+    Strings of special tokens are ordinary text."""
+    spec, letters = json.loads(vocabulary), byte_letters()
+    special = {token["content"] for token in spec["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+    made = [spec["model"]["vocab"]["".join(m)] for m in merges]
+    if made != sorted(made):
+        raise ValueError("ids of the vocabulary don't follow its merges")
+    tokens = [b""] * (max(spec["model"]["vocab"].values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}), tokens
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorts in place."""
+    values.sort()
+    return values[np.flatnonzero(np.diff(values, prepend=-1))]
+
+
 class Aligner:
     """Aligns texts word by word, a word being white space and the signs after it.
 
@@ -57,15 +81,16 @@ class Aligner:
     gives numbers for each link, which are added up by word: one column each."""
 
     def __init__(self, vocabularies: Vocabularies, weigh: Callable | None = None, capacity: int = 300_000):
-        self.a = Tokenizer.from_str(vocabularies.a)
-        self.a.encode_special_tokens = True
+        self.a, self.bytes_a = byte_level_encoding(vocabularies.a)
         self.b = SentencePieceProcessor(model_proto=vocabularies.b)
-        letters = byte_letters()
-        self.bytes_a = [bytes(letters.get(c, 0) for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
         self.lengths = [np.array(list(map(len, known)), np.int64) for known in (self.bytes_a, self.bytes_b)]
+        # Each id as text with the sign after it: inside a group, and at the end of its part of one.
+        self.ids = np.array([f"{i}{sign}" for known, end in ((self.bytes_a, "|"), (self.bytes_b, ";"))
+                             for i in range(len(known)) for sign in (",", end)], object)
+        self.id_lengths = np.array(list(map(len, self.ids)))
         # Signs of white space that a piece may hold after others: words aren't cut before them.
         self.joined = {c for p in pieces for c in re.findall(r"(?<=\S)\s", p.replace("▁", " "))}
         if self.joined & {" ", "\n"}:
@@ -76,7 +101,7 @@ class Aligner:
     def _forget(self) -> None:
         """Word 0 stands for words that one of the tokenizers does not give back."""
         self.numbers: dict[str, int] = {}
-        self.groups = [""]
+        self.known, self.groups = 1, [""]
         self.links, self.link_starts = np.empty(0, np.int64), np.zeros(2, np.int64)
         self.sums = np.zeros((1, 4 + (2 if self.weigh else 0)), np.int64)
 
@@ -95,10 +120,10 @@ class Aligner:
                 self._encode([word])
 
     def _encode(self, words: list[str]) -> None:
-        text = FIRST + "".join(words)
-        data = text.encode()
-        a = self.a.encode(text, add_special_tokens=False).ids
-        b = self.b.encode(text[1:])
+        spelt = [FIRST.encode(), *map(str.encode, words)]
+        data = b"".join(spelt)
+        a = self.a.encode_ordinary(data.decode())
+        b = self.b.encode(data[1:].decode())
         if b"".join(map(self.bytes_a.__getitem__, a)) != data or b"".join(map(self.bytes_b.__getitem__, b)) != data:
             if len(words) == 1:
                 self.numbers[words[0]] = 0
@@ -106,29 +131,37 @@ class Aligner:
                 self._encode(words[:len(words) // 2])
                 self._encode(words[len(words) // 2:])
             return
-        codes_a, codes_b = np.array(a, np.int64), np.array(b, np.int64)
-        ends_a, ends_b = np.cumsum(self.lengths[0][codes_a]), np.cumsum(self.lengths[1][codes_b])
-        ends = np.cumsum([len(FIRST), *(len(w.encode()) for w in words)])
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        every = np.union1d(ends_a, ends_b)
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        ends_a, ends_b = np.cumsum(self.lengths[0][a]) - 1, np.cumsum(self.lengths[1][b]) - 1
+        ends = np.zeros((2, len(data)), bool)
+        ends[0, ends_a] = ends[1, ends_b] = True
         # Between two neighbouring ends lies one token of each kind, and no two such stretches have the same two.
-        links = codes_a[np.searchsorted(ends_a, every)] << 32 | codes_b[np.searchsorted(ends_b, every)]
-        places = [np.searchsorted(kind, ends, "right") for kind in (ends_a, ends_b, common, every)]
-        sums = [np.diff(p) for p in places]
+        numbers, stretches, closed = np.cumsum(ends, axis=1), ends[0] | ends[1], ends[0] & ends[1]
+        last = np.cumsum(list(map(len, spelt))) - 1
+        every = np.flatnonzero(stretches)
+        links = a[numbers[0, every] - ends[0, every]] << 32 | b[numbers[1, every] - ends[1, every]]
+        link_ends = np.cumsum(stretches)[last]
+        sums = [np.diff(numbers[0, last]), np.diff(numbers[1, last]), np.diff(np.cumsum(closed)[last]), np.diff(link_ends)]
         if self.weigh:
-            sums += [np.add.reduceat(weights, places[3][:-1]) for weights in self.weigh(links)]
+            sums += [np.add.reduceat(weights, link_ends[:-1]) for weights in self.weigh(links)]
         self.sums = np.concatenate((self.sums, np.stack(sums, axis=1)))
-        begin = places[3][0]
-        self.link_starts = np.concatenate((self.link_starts, places[3][1:] - begin + len(self.links)))
-        self.links = np.concatenate((self.links, links[begin:]))
-        ids_a, ids_b = list(map(str, a)), list(map(str, b))
-        cuts_a, cuts_b = (np.searchsorted(kind, common, "right").tolist() for kind in (ends_a, ends_b))
-        groups = [f"{','.join(ids_a[i:j])}|{','.join(ids_b[k:m])}"
-                  for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        cut = (places[2] - places[2][0]).tolist()
-        for word, i, j in zip(words, cut, cut[1:]):
-            self.numbers[word] = len(self.groups)
-            self.groups.append(";".join(groups[i:j]))
+        self.link_starts = np.concatenate((self.link_starts, link_ends[1:] - link_ends[0] + len(self.links)))
+        self.links = np.concatenate((self.links, links[link_ends[0]:]))
+        self.numbers.update(zip(words, range(self.known, self.known + len(words))))
+        self.known += len(words)
+        if self.weigh:
+            self.groups += self._written(a, b, ends_a, ends_b, closed, last)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, closed: np.ndarray, last: np.ndarray) -> list[str]:
+        """Groups of each word as text: ids of A, then those of B, up to each offset where both end."""
+        group = np.cumsum(closed) - closed
+        signs = np.concatenate((2 * a + closed[ends_a], 2 * (b + len(self.bytes_a)) + closed[ends_b]))
+        # The last token of A in a group ends with the group, and so does that of B.
+        order = np.argsort(np.concatenate((2 * group[ends_a], 2 * group[ends_b] + 1)), kind="stable")
+        text = "".join(self.ids[signs[order]].tolist())
+        sizes = np.bincount(np.concatenate((ends_a, ends_b)), self.id_lengths[signs], len(closed))
+        cuts = np.cumsum(sizes)[last].astype(np.int64).tolist()
+        return [text[i:j - 1] for i, j in zip(cuts, cuts[1:])]
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and how many each text has: none without tokens."""
@@ -147,13 +180,12 @@ class Aligner:
     def pairs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Distinct linked pairs and the number of ``texts`` that hold each."""
         numbers, counts = self.read(texts)
-        known = len(self.groups)
-        held = np.unique(np.repeat(np.arange(len(texts)), counts) * known + numbers)
-        owner, word = held // known, held % known
+        held = _distinct(np.repeat(np.arange(len(texts)), counts) * self.known + numbers)
+        owner, word = held // self.known, held % self.known
         starts, sizes = self.link_starts[word], self.link_starts[word + 1] - self.link_starts[word]
         places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
         kinds, code = np.unique(self.links[places], return_inverse=True)
-        held = np.unique(np.repeat(owner, sizes) * max(len(kinds), 1) + code)
+        held = _distinct(np.repeat(owner, sizes) * max(len(kinds), 1) + code)
         return kinds, np.bincount(held % max(len(kinds), 1), minlength=len(kinds))
 
 
@@ -170,7 +202,7 @@ def _added(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return kinds, total
 
 
-def _pair_runs(texts: DataFrame, vocabularies: Vocabularies, room: int = 1 << 20) -> DataFrame:
+def _pair_runs(texts: DataFrame, vocabularies: Vocabularies, room: int = 1 << 18) -> DataFrame:
     """Pairs with the number of documents that hold them, as sorted lists: a few of each task."""
 
     def run(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
