@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from scholarmesh.llm.words import as_batches, lower_words, shingles, word_hashes
 from scholarmesh.operators.graph import edge_components
+from scholarmesh.operators.joins import probably_wanted
 from scholarmesh.session import materialize, udf_partitions
 
 PERCENT = 80          # least similarity
 BANDS, ROWS = 68, 6   # (1 - 0.8^6)^68 = 1e-9
 CHUNK = 1 << 18       # shingles of a chunk of a block
-FILTER_WORDS = 1 << 20  # 64-bit words of the membership filter
+FILTER_BITS = 1 << 24  # bits of the filter that finds texts again: 2 MB at any input size
 PROBE_COST = 0.0085   # cost of a binary probe against a step of the heap, as published for DivideSkip
 
 
@@ -135,10 +136,10 @@ def _document_sets(docs: DataFrame) -> DataFrame:
                 sizes.append(len(values))
                 keys.append(key)
                 bands.append(band)
-            yield as_batches({"doc_id": (pa.int64(), batch["doc_id"]), "n_shingles": (pa.int64(), sizes),
+            yield as_batches({"doc_id": (pa.int64(), batch["doc_id"]), "row": (pa.int64(), batch["row"]), "n_shingles": (pa.int64(), sizes),
                               "node": (pa.int64(), keys), "bands": (pa.list_(pa.int64()), bands)})
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, bands array<long>")
+    return docs.mapInArrow(describe, "doc_id long, row long, n_shingles long, node long, bands array<long>")
 
 
 def _search_blocks(texts: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def _search_blocks(texts: DataFrame) -> DataFrame:
             sets: dict[int, np.ndarray] = {}
             for *_, node, text in members:
                 values = shingles(lower_words(text), hashes)
-                if _set_key(values) == node:  # else another text under the same document id
+                if _set_key(values) == node:  # else another text with the same hash
                     sets[node] = values
             nodes = list(sets)
             out += ((nodes[a], nodes[b]) for a, b in linked(list(sets.values())))
@@ -172,21 +173,6 @@ def _search_blocks(texts: DataFrame) -> DataFrame:
     return texts.repartition(udf_partitions(texts.sparkSession), *task).sortWithinPartitions(*task).mapInArrow(search, "a long, b long")
 
 
-def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` may be in ``members``: all that are and few others.
-
-    A bit for each hash keeps most texts out of the shuffle that follows. The bits take
-    8 MB at any input size; past some ten million members they let more rows through."""
-    code = F.xxhash64("doc_id")
-    word, bit = (code.bitwiseAND(FILTER_WORDS - 1), F.shiftrightunsigned(code, 32).bitwiseAND(63).cast("int"))
-    one = F.lit(1).cast("long")
-    used = (members.select(word.alias("id"), F.call_function("shiftleft", one, bit).alias("bit"))
-            .groupBy("id").agg(F.bit_or("bit").alias("bits")))
-    words = docs.sparkSession.range(FILTER_WORDS).join(used, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("w"))
-    bits = words.agg(F.transform(F.sort_array(F.collect_list("w")), lambda w: w["bits"]).alias("all")).scalar()
-    return docs.where(F.call_function("shiftright", F.get(bits, word.cast("int")), bit).bitwiseAND(1) == 1)
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Near-duplicate group of every document.
 
@@ -198,23 +184,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Rows may share an id; null ids never name a group unless all its ids are null.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))  # finds a text again, with or without an id
     sets = materialize(_document_sets(rows), "shingle-sets")
     banded = sets.where("bands is not null").select("node", "n_shingles", F.explode("bands").alias("band"))
     hub = F.first("node").over(Window.partitionBy("band").orderBy("node"))
     shared = banded.select("node", hub.alias("hub")).where("node != hub").distinct()
     blocks = edge_components(shared.select(F.col("hub").alias("a"), F.col("node").alias("b")))
 
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
     nodes = materialize(nodes, "distinct-sets")
     members = materialize(nodes.join(blocks, "node").withColumnRenamed("component", "block"), "blocks")
     chunks = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"))
     own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: (F.col("chunks") == 1) | (i != F.col("own")))
     searches = (members.join(chunks, "block").withColumn("own", own)
-                .select("doc_id", "node", "block", "own", F.explode(others).alias("other"))
-                .select("doc_id", "node", "block", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
-    wanted = searches.withColumnRenamed("doc_id", "named")
-    found = _search_blocks(_likely_members(rows, members).join(wanted, F.col("doc_id").eqNullSafe(F.col("named"))).drop("doc_id", "named"))
+                .select("row", "node", "block", "own", F.explode(others).alias("other"))
+                .select("row", "node", "block", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
+    found = _search_blocks(probably_wanted(rows.select("row", "text"), members, "row", FILTER_BITS).join(searches, "row"))
     groups = edge_components(found)
 
     rooted = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("root"))

@@ -184,14 +184,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = document_vectors(batch["text"].to_pylist(), vectors)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], pa.array(list(rows), pa.list_(pa.float32()))],
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], pa.array([row.tobytes() for row in rows], pa.binary())],
                                              names=["doc_id", "quality", "row"])
 
     # The sample has at most ``training_rows`` rows of 12 bytes.
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).join(
         F.broadcast(sample), "doc_id").select("doc_id", "text", "quality")
-    found = sorted(map(tuple, known.mapInArrow(describe, "doc_id long, quality int, row array<float>").limit(2 * training_rows).collect()))
-    rows = np.array([r for *_, r in found], np.float32).reshape(-1, WIDTH)
+    found = sorted(map(tuple, known.mapInArrow(describe, "doc_id long, quality int, row binary").limit(2 * training_rows).collect()))
+    rows = np.frombuffer(b"".join(row for *_, row in found), np.float32).reshape(-1, WIDTH)
     return fit_network(rows, np.array([q for _, q, _ in found], np.float32), vectors)
 
 

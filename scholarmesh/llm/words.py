@@ -74,7 +74,7 @@ def summed_over_tasks(frame, add: Callable[[np.ndarray, pa.RecordBatch], None],
         for batch in batches:
             add(total, batch)
         if total.any():
-            starts = range(0, length, width)
+            starts = [s for s in range(0, length, width) if total[s:s + width].any()]
             yield as_batches({"part": (pa.int32(), [s // width for s in starts]),
                               "counts": (pa.binary(), [total[s:s + width].tobytes() for s in starts])})
 
