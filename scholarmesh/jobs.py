@@ -8,6 +8,7 @@ folder (see :func:`scholarmesh.session.output_root`) and return what was written
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,15 @@ def unlinked_researchers(spark, root):
     return linking.unlinked_researchers(_t(spark, root))
 
 
+def link_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every roster row in a linking run. Writes the filled roster, counts its outcomes there
+    and appends them to the run log; no input is read a second time for the counts."""
+    filled = overwrite_table(linking.linked_roster(_t(spark, root)), f"{output_root(spark)}/roster_outcomes")
+    counts = overwrite_table(linking.run_counts(filled), f"{work_dir(spark, 'run-log')}/counts")
+    append_rows(counts.withColumn("logged_at", F.current_timestamp()), _snapshot_output(spark, root, "link_run_log"))
+    return counts
+
+
 def conflict_free_links(spark, root):
     return linking.conflict_free_links(_t(spark, root))
 
@@ -460,7 +470,8 @@ def index_position_shifts(spark, root):
 
 # Impact and identity over the whole catalog ----------------------------------
 
-from scholarmesh.plans import author_lists, identity, impact
+from scholarmesh.plans import author_lists, identity, impact, probabilities
+from scholarmesh.sources.stored_keys import store_by_key
 
 
 def country_collaborations(spark, root):
@@ -481,6 +492,25 @@ def align_author_lists(spark, root):
     return author_lists.align_author_lists(_t(spark, root))
 
 
+def match_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each candidate pair; overwrites the table of the flags' final shares."""
+    pairs, shares = probabilities.match_probabilities(_t(spark, root))
+    overwrite_table(shares, f"{output_root(spark)}/match_shares")
+    return pairs
+
+
+def store_catalog_by_key(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Store the work-author relation by work and by author; returns where each part lies, with its rows and keys."""
+    authorships, parts = _t(spark, root).authorships, []
+    for key in ("work_id", "author_id"):
+        path = f"{_snapshot_output(spark, root, 'authorships_by')}/{new_run_id()}/{key}"
+        stored = store_by_key(authorships, key, path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        for part, rows in (("bucketed", stored.bucketed), ("busy", stored.busy)):
+            parts.append(rows.agg(F.lit(key).alias("stored_by"), F.lit(part).alias("part"), F.count("*").alias("rows"),
+                                  F.count_distinct(key).alias("keys"), F.lit(f"{path}/{part}").alias("path")))
+    return reduce(DataFrame.union, parts)
+
+
 def index_catalog_author_map(spark, root):
     return identity.index_catalog_author_map(_t(spark, root))
 

@@ -112,14 +112,15 @@ def align_positions(t: Tables, located: DataFrame | None = None) -> DataFrame:
         "file_name", "row_no", "doi", "title", "author_seq", "work_id", "author_id")
 
 
-def flag_first_appearance(df: DataFrame, group: str, id_col: str, order_col: str) -> DataFrame:
+def flag_first_appearance(df: DataFrame, group: str, id_col: str, order_col: str, firsts: DataFrame | None = None) -> DataFrame:
     """``first_appearance``: true on the first row (by ``order_col``) of each
     ``id_col`` value within ``group``; null IDs count as one value.
 
     Written as a grouped minimum joined back instead of a window, so a group
-    holding a large share of the rows is pre-aggregated on the map side."""
-    firsts = (df.groupBy(group, id_col).agg(F.min(order_col).alias("_first"))
-              .withColumnRenamed(id_col, "_id").withColumnRenamed(group, "_g"))
+    holding a large share of the rows is pre-aggregated on the map side.  ``firsts``
+    may give the minima (``group``, ``id_col``, ``order_col``) where they are known."""
+    firsts = df.groupBy(group, id_col).agg(F.min(order_col).alias(order_col)) if firsts is None else firsts
+    firsts = firsts.select(F.col(group).alias("_g"), F.col(id_col).alias("_id"), F.col(order_col).alias("_first"))
     cond = (F.col(group) == F.col("_g")) & F.col(id_col).eqNullSafe(F.col("_id"))
     out = df.join(firsts, cond, "left")
     return out.withColumn("first_appearance", F.col(order_col) == F.col("_first")).drop("_g", "_id", "_first")
@@ -134,7 +135,12 @@ def build_crosswalk(t: Tables, lists: DataFrame | None = None) -> DataFrame:
     at the same position and the first-appearance flag."""
     lists = t.publication_lists if lists is None else lists
     aligned = align_positions(t, locate_index_positions(t, clean_publication_lists(lists)))
-    flagged = flag_first_appearance(aligned, "file_name", "author_id", "row_no")
+    return crosswalk_rows(aligned)
+
+
+def crosswalk_rows(aligned: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Aligned list rows as crosswalk rows; ``firsts`` may give the first row of each author in a file."""
+    flagged = flag_first_appearance(aligned, "file_name", "author_id", "row_no", firsts)
     return flagged.withColumn("researcher_key", file_stem(F.col("file_name"))).select(*CROSSWALK_COLUMNS)
 
 

@@ -246,7 +246,8 @@ class Discovery:
         return (self.candidates.join(pairs, ["researcher_id", "author_id"], "left_semi")
                 .select("researcher_id", "author_id", "search_rank"))
 
-    def _institution(self) -> DataFrame:
+    def affiliated(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` whose profile is affiliated with one of the researcher's employers."""
         t = self.t
         keys = (t.roster.where(F.col("researcher_id").isNotNull() & F.col("institution").isNotNull())
                 .select("researcher_id", catalog_institution_key(F.col("institution")).alias("institution_key"))
@@ -258,12 +259,14 @@ class Discovery:
                                         F.explode("affiliations").alias("a"))
                .select("author_id", F.col("a.institution.id").alias("institution_id"))
                .where(F.col("institution_id").isNotNull()).distinct())
+        return (pairs.select("researcher_id", "author_id").join(ids, "researcher_id", "inner")
+                .join(aff, ["author_id", "institution_id"], "left_semi")
+                .select("researcher_id", "author_id").distinct())
+
+    def _institution(self) -> DataFrame:
         pool = (self.candidates.where(F.col("written_ok"))
                 .join(self.exact(), ["researcher_id", "author_id"], "left_anti"))
-        affiliated = (pool.select("researcher_id", "author_id").join(ids, "researcher_id", "inner")
-                      .join(aff, ["author_id", "institution_id"], "left_semi")
-                      .select("researcher_id", "author_id").distinct())
-        return (pool.join(affiliated, ["researcher_id", "author_id"], "left_semi")
+        return (pool.join(self.affiliated(pool), ["researcher_id", "author_id"], "left_semi")
                 .select("researcher_id", "author_id", "search_rank"))
 
     def _anchors(self) -> DataFrame:

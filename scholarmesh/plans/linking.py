@@ -9,7 +9,7 @@ The same building blocks fill missing links in the roster by name search.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import (
@@ -151,23 +151,29 @@ def _scored_candidates(t: Tables, roster: DataFrame) -> DataFrame:
     return cand.join(scored, same, "left").select(cand["*"], F.coalesce(scored["score"], F.lit(0)).cast("int").alias("score"))
 
 
-def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
-    """One row per researcher: the best-matching author of their known paper(s).
+CANDIDATE_ORDER = ["author_id", "work_id", "author_seq", "doi", "full_name", "author_position"]
 
-    Candidates are all authorships of the works with the researcher's DOI(s);
-    a row without a work or authors is a score-0 candidate.  Ties break by
-    author_id, work_id, author_seq, doi, full_name, author_position (ascending, nulls last).
-    Below score 90 the author fields are null; work_id and score stay."""
-    cand = _scored_candidates(t, t.roster if roster is None else roster)
-    order = [F.desc("score"), *map(F.asc_nulls_last, ["author_id", "work_id", "author_seq", "doi", "full_name", "author_position"])]
-    best = materialize(top_k(cand, ["researcher_id"], order, 1, "_rank").drop("_rank"), "best-candidates")
-    authored = best.select("author_id")
-    authors = restrict_to_keys(t.authors.select("author_id", "display_name"), authored, "author_id")
-    aliases = group_aliases(restrict_to_keys(t.author_aliases, authored, "author_id"), authors)
-    best = (best.join(authors, "author_id", "left")
-            .join(aliases.select("author_id", "aliases"), "author_id", "left"))
+
+def candidate_rank() -> Column:
+    """A candidate as a struct that is smaller the better it is: highest score, then the fields of
+    CANDIDATE_ORDER ascending, nulls last."""
+    fields = [part for c in CANDIDATE_ORDER for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    return F.struct((-F.col("score")).alias("minus_score"), *fields)
+
+
+def best_candidates(t: Tables, roster: DataFrame) -> DataFrame:
+    """Each researcher's best candidate (``researcher_id``, ``best`` as in :func:`candidate_rank`)."""
+    return _scored_candidates(t, roster).groupBy("researcher_id").agg(F.min(candidate_rank()).alias("best"))
+
+
+def named_links(t: Tables, best: DataFrame) -> DataFrame:
+    """The links that best candidates make, with the authors' names and aliases."""
+    best = materialize(best.select("researcher_id", (-F.col("best.minus_score")).alias("score"), *[f"best.{c}" for c in CANDIDATE_ORDER]), "best-candidates")
+    authors = restrict_to_keys(t.authors.select("author_id", "display_name"), best, "author_id")
+    aliases = group_aliases(restrict_to_keys(t.author_aliases, best, "author_id"), authors)
+    named = best.join(authors, "author_id", "left").join(aliases.select("author_id", "aliases"), "author_id", "left")
     ok = F.col("score") >= LINK_THRESHOLD
-    return best.select(
+    return named.select(
         "researcher_id", "full_name", "doi", "work_id",
         F.when(ok, F.col("author_id")).alias("author_id"),
         F.when(ok, catalog_author_url(F.col("author_id"))).alias("author_url"),
@@ -177,6 +183,16 @@ def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
         "score")
 
 
+def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
+    """One row per researcher: the best-matching author of their known paper(s).
+
+    Candidates are all authorships of the works with the researcher's DOI(s);
+    a row without a work or authors is a score-0 candidate.  Ties break by
+    author_id, work_id, author_seq, doi, full_name, author_position (ascending, nulls last).
+    Below score 90 the author fields are null; work_id and score stay."""
+    return named_links(t, best_candidates(t, t.roster if roster is None else roster))
+
+
 def conflict_free_links(t: Tables) -> DataFrame:
     """Author links in which no catalog author goes to two researchers.
 
@@ -281,6 +297,25 @@ def top_hit_links(t: Tables) -> DataFrame:
     return best.select("researcher_id", "author_id", "display_name", F.col("score").cast("int"))
 
 
+OUTCOMES = ["no_id", "kept", "by_name", "by_doi", "open"]
+
+
+def linked_roster(t: Tables) -> DataFrame:
+    """The roster as :func:`fill_missing_links` fills it, with what became of each row (``outcome``, see
+    OUTCOMES) and whether its position was filled (``position_filled``)."""
+    roster = t.roster
+    top = top_hit_links(t).select("researcher_id", catalog_author_url(F.col("author_id")).alias("_top_url"))
+    doi = link_by_doi(t).select("researcher_id", F.col("author_url").alias("_doi_url"),
+                                F.col("author_position").alias("_doi_pos"))
+    out = roster.join(top, "researcher_id", "left").join(doi, "researcher_id", "left")
+    outcome = (F.when(F.col("researcher_id").isNull(), "no_id").when(F.col("author_url").isNotNull(), "kept")
+               .when(F.col("_top_url").isNotNull(), "by_name").when(F.col("_doi_url").isNotNull(), "by_doi").otherwise("open"))
+    out = out.withColumn("outcome", outcome).withColumn("author_url", F.coalesce("author_url", "_top_url", "_doi_url"))
+    position = F.when(F.col("_doi_url") == F.col("author_url"), F.col("_doi_pos"))
+    out = out.withColumn("position_filled", F.col("author_position").isNull() & position.isNotNull())
+    return out.withColumn("author_position", F.coalesce("author_position", position)).select(*roster.columns, "outcome", "position_filled")
+
+
 def fill_missing_links(t: Tables) -> DataFrame:
     """The whole roster with null author links and positions filled.
 
@@ -288,14 +323,12 @@ def fill_missing_links(t: Tables) -> DataFrame:
     the DOI link.  author_position: kept when present; else the DOI link's
     position when that link is the row's (filled) author_url.  Rows with a null
     researcher_id are never filled."""
-    roster = t.roster
-    top = top_hit_links(t).select("researcher_id", catalog_author_url(F.col("author_id")).alias("_top_url"))
-    doi = link_by_doi(t).select("researcher_id", F.col("author_url").alias("_doi_url"),
-                                F.col("author_position").alias("_doi_pos"))
-    out = roster.join(top, "researcher_id", "left").join(doi, "researcher_id", "left")
-    url = F.coalesce(F.col("author_url"), F.col("_top_url"), F.col("_doi_url"))
-    out = out.withColumn("_url", url)
-    pos = F.coalesce(F.col("author_position"),
-                     F.when(F.col("_doi_url").isNotNull() & (F.col("_doi_url") == F.col("_url")), F.col("_doi_pos")))
-    out = out.withColumn("author_url", F.col("_url")).withColumn("author_position", pos)
-    return out.select(*roster.columns)
+    return linked_roster(t).drop("outcome", "position_filled")
+
+
+def run_counts(filled: DataFrame) -> DataFrame:
+    """Rows, distinct researchers and filled positions of every outcome in a :func:`linked_roster`; always all outcomes."""
+    counts = filled.groupBy("outcome").agg(F.count("*").alias("rows"), F.count_distinct("researcher_id").alias("researchers"),
+                                           F.count_if("position_filled").alias("positions_filled"))
+    every = filled.sparkSession.createDataFrame([(name,) for name in OUTCOMES], "outcome string")
+    return every.join(counts, "outcome", "left").fillna(0)
