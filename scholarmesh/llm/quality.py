@@ -25,7 +25,7 @@ BUCKETS, DIMENSIONS, NONZERO = 1 << 16, 32, 4
 WIDTH = 2 * DIMENSIONS + 4  # inputs of the network
 TRAINING_ROWS = 20_000  # the network learns from at most so many labelled documents
 HIDDEN = 32
-TEXTS, WORDS = 500, 1 << 17  # texts and words that are described at once
+TEXTS, WORDS = 50, 1 << 16  # texts and words that are described at once
 
 
 CODES = 1 << 14

@@ -36,7 +36,7 @@ from scholarmesh.session import materialize, udf_partitions, work_dir
 
 SLICE = 50_000  # pairs that share one hash function
 BRANCHES = 16  # partial sums of each slice
-TEXTS = 300  # texts that are aligned at once
+TEXTS = 100  # texts that are aligned at once
 WORDS = re.compile(r"\s*\S+|\s+")
 RARE_WORDS = re.compile(r"(?<=\S)(?=[ \n])")
 FIRST = " ."
@@ -80,7 +80,7 @@ class Aligner:
     distinct word is encoded once and a text is the sum of its words. ``weigh``
     gives numbers for each link, which are added up by word: one column each."""
 
-    def __init__(self, vocabularies: Vocabularies, weigh: Callable | None = None, capacity: int = 300_000):
+    def __init__(self, vocabularies: Vocabularies, weigh: Callable | None = None, capacity: int = 200_000):
         self.a, self.bytes_a = byte_level_encoding(vocabularies.a)
         self.b = SentencePieceProcessor(model_proto=vocabularies.b)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
