@@ -141,7 +141,7 @@ def test_busy_work_is_split(spark, tmp_path, busy):
         out = expand_to_authorships(rows, spark.read.parquet(f"{tmp_path}/a"))
         out.write.format("noop").mode("overwrite").save()
         assert out.count() > 40_000
-        seen = out.groupBy().count()
+        seen = out.agg(F.sum("author_id"))  # the rows keep their size: authorships of unwanted works are left out before the join
         seen.collect()
         assert "skew=true" in seen._jdf.queryExecution().executedPlan().toString()
     finally:
