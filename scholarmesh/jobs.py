@@ -199,19 +199,19 @@ def stale_institution_lookup(spark, root):
 
 
 def exact_name_matches(spark, root):
-    return discovery.Discovery(_t(spark, root), reuse=True).exact()
+    return discovery.tier_matches(discovery.judged_candidates(_t(spark, root), reuse=True), 1)
 
 
 def institution_matches(spark, root):
-    return discovery.Discovery(_t(spark, root), reuse=True).institution()
+    return discovery.tier_matches(discovery.judged_candidates(_t(spark, root), reuse=True), 2)
 
 
 def anchor_profiles(spark, root):
-    return discovery.Discovery(_t(spark, root), reuse=True).anchors()
+    return discovery.anchor_profiles(discovery.judged_candidates(_t(spark, root), reuse=True))
 
 
 def topic_matches(spark, root):
-    return discovery.Discovery(_t(spark, root), reuse=True).topic()
+    return discovery.tier_matches(discovery.judged_candidates(_t(spark, root), reuse=True), 3)
 
 
 def flatten_author_profiles(spark, root):

@@ -16,7 +16,7 @@ bars a profile for another.  The roll-up then gives one row per researcher.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.identifiers import (
@@ -56,17 +56,19 @@ def profile_author_id(c):
     return url_number(c, "A")
 
 
+def profile_names(t: Tables) -> DataFrame:
+    """Every name of every profile with its discovery key and the profile's citations, from one scan."""
+    display = F.array(F.struct(F.lit("display").alias("name_kind"), F.col("display_name").alias("name")))
+    aliases = F.transform(F.coalesce("display_name_alternatives", F.array().cast("array<string>")),
+                          lambda name: F.struct(F.lit("alias").alias("name_kind"), name.alias("name")))
+    return (t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"), "cited_by_count",
+                                     F.inline(F.concat(display, aliases)))
+            .where(F.col("name").isNotNull()).withColumn("name_key", unicode_name_key(F.col("name"))))
+
+
 def unicode_name_keys(t: Tables) -> DataFrame:
     """Discovery key of every profile name: display name and each alternative."""
-    p = t.author_profiles
-    display = p.where(F.col("display_name").isNotNull()).select(
-        profile_author_id(F.col("id")).alias("author_id"), F.lit("display").alias("name_kind"),
-        F.col("display_name").alias("name"))
-    alias = (p.select(profile_author_id(F.col("id")).alias("author_id"),
-                      F.explode("display_name_alternatives").alias("name"))
-             .where(F.col("name").isNotNull())
-             .select("author_id", F.lit("alias").alias("name_kind"), "name"))
-    return display.unionByName(alias).withColumn("name_key", unicode_name_key(F.col("name")))
+    return profile_names(t).select("author_id", "name_kind", "name", "name_key")
 
 
 def _queries(t: Tables) -> DataFrame:
@@ -76,21 +78,21 @@ def _queries(t: Tables) -> DataFrame:
             .select("researcher_id", "q_tokens").distinct())
 
 
-def name_search_hits(t: Tables, name_keys: DataFrame | None = None) -> DataFrame:
+def name_search_hits(t: Tables, names: DataFrame | None = None) -> DataFrame:
     """Every (researcher_id, author_id) hit of the catalog name search, with the
-    smallest number of extra name tokens; no limit on the number of hits.
-    ``name_keys`` may pass a precomputed :func:`unicode_name_keys` table."""
-    keys = unicode_name_keys(t) if name_keys is None else name_keys
-    names = keys.select("author_id", tokens(F.col("name_key")).alias("n_tokens"))
-    hits = containment_hits(_queries(t), ["researcher_id", "q_tokens"], "q_tokens", names, "n_tokens")
-    return hits.groupBy("researcher_id", "author_id").agg(F.min("extra_tokens").alias("extra_tokens"))
+    smallest number of extra name tokens and the profile's citations; no limit on
+    the number of hits.  ``names`` may pass a stored :func:`profile_names` table."""
+    names = profile_names(t) if names is None else names
+    keys = names.select("author_id", "cited_by_count", tokens(F.col("name_key")).alias("n_tokens"))
+    hits = containment_hits(_queries(t), ["researcher_id", "q_tokens"], "q_tokens", keys, "n_tokens")
+    return hits.groupBy("researcher_id", "author_id").agg(F.min("extra_tokens").alias("extra_tokens"),
+                                                          F.max("cited_by_count").alias("cited_by_count"))
 
 
-def name_search_candidates(t: Tables, k: int | None = MAX_CANDIDATES, name_keys: DataFrame | None = None) -> DataFrame:
+def name_search_candidates(t: Tables, k: int | None = MAX_CANDIDATES, names: DataFrame | None = None) -> DataFrame:
     """Up to ``k`` (all without it) ranked candidate profiles per researcher: fewest extra tokens,
     then most citations (unknown last), then lowest author_id."""
-    cites = t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"), "cited_by_count")
-    ranked = top_k(name_search_hits(t, name_keys).join(cites, "author_id", "left"), ["researcher_id"],
+    ranked = top_k(name_search_hits(t, names), ["researcher_id"],
                    [F.asc("extra_tokens"), F.desc_nulls_last("cited_by_count"), F.asc("author_id")], k)
     return ranked.select("researcher_id", "author_id", F.col("search_rank").cast("int"),
                          F.col("extra_tokens").cast("int"))
@@ -114,30 +116,22 @@ def _researcher_tokens(t: Tables) -> DataFrame:
             .select("researcher_id", token_list(unicode_name_key(F.col("full_name"))).alias("r_tokens")))
 
 
-def _profile_tokens(t: Tables, candidates: DataFrame, name_keys: DataFrame | None = None) -> DataFrame:
-    if name_keys is not None:
-        display = name_keys.where(F.col("name_kind") == "display").select("author_id", "name_key")
-        display = display.join(candidates.select("author_id").distinct(), "author_id", "left_semi")
-        return display.select("author_id", token_list(F.col("name_key")).alias("p_tokens"))
-    p = t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"), "display_name")
-    p = p.join(candidates.select("author_id").distinct(), "author_id", "left_semi")
-    return p.select("author_id", token_list(unicode_name_key(F.col("display_name"))).alias("p_tokens"))
+def _compatible(p_tokens: Column, r_tokens: Column) -> tuple[Column, Column]:
+    """Whether a profile name passes against a roster name in written and in sorted order; null lists are empty."""
+    empty = F.array().cast("array<string>")
+    p, r = F.coalesce(p_tokens, empty), F.coalesce(r_tokens, empty)
+    return names_compatible(p, r).alias("written_ok"), names_compatible(F.array_sort(p), F.array_sort(r)).alias("sorted_ok")
 
 
-def name_compatibility(t: Tables, candidates: DataFrame | None = None,
-                       name_keys: DataFrame | None = None) -> DataFrame:
+def name_compatibility(t: Tables) -> DataFrame:
     """For each candidate pair, whether the profile name passes against the roster
     name in written order and in sorted order."""
-    cand = name_search_candidates(t, name_keys=name_keys) if candidates is None else candidates
-    pairs = (cand.select("researcher_id", "author_id")
-             .join(_researcher_tokens(t), "researcher_id", "left")
-             .join(_profile_tokens(t, cand, name_keys), "author_id", "left")
-             .withColumn("r_tokens", F.coalesce("r_tokens", F.array().cast("array<string>")))
-             .withColumn("p_tokens", F.coalesce("p_tokens", F.array().cast("array<string>"))))
-    return pairs.select(
-        "researcher_id", "author_id",
-        names_compatible(F.col("p_tokens"), F.col("r_tokens")).alias("written_ok"),
-        names_compatible(F.array_sort("p_tokens"), F.array_sort("r_tokens")).alias("sorted_ok"))
+    cand = name_search_candidates(t).select("researcher_id", "author_id")
+    shown = t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"), "display_name")
+    shown = (shown.join(cand.select("author_id").distinct(), "author_id", "left_semi")
+             .select("author_id", token_list(unicode_name_key(F.col("display_name"))).alias("p_tokens")))
+    pairs = cand.join(_researcher_tokens(t), "researcher_id", "left").join(shown, "author_id", "left")
+    return pairs.select("researcher_id", "author_id", *_compatible(F.col("p_tokens"), F.col("r_tokens")))
 
 
 def _institution_names(t: Tables) -> DataFrame:
@@ -195,137 +189,101 @@ def _first_two_fields(topics):
     return F.filter(names, lambda f: f.isNotNull())
 
 
-class Discovery:
-    """The tiered matching of one roster against one catalog snapshot.
-
-    The profile name keys and the candidate table (at most 25 rows per
-    researcher) are built once and written below the shared checkpoint folder
-    when ``reuse`` is set, so the three tiers read them instead of repeating the
-    search."""
-
-    def __init__(self, t: Tables, lookup: DataFrame | None = None, reuse: bool = False):
-        self.t = t
-        self.lookup = refresh_institution_lookup(t) if lookup is None else lookup
-        self.reuse = reuse
-        self.name_keys = self._keep(unicode_name_keys(t))
-        cand = name_search_candidates(t, name_keys=self.name_keys)
-        compat = name_compatibility(t, cand, self.name_keys)
-        cand = cand.join(compat, ["researcher_id", "author_id"], "left")
-        self.candidates = self._keep(cand)
-        self._memo: dict[str, DataFrame] = {}
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.reuse else df
-
-    def _once(self, name: str, build) -> DataFrame:
-        if name not in self._memo:
-            self._memo[name] = self._keep(build())
-        return self._memo[name]
-
-    def exact(self) -> DataFrame:
-        return self._once("exact", self._exact)
-
-    def institution(self) -> DataFrame:
-        return self._once("institution", self._institution)
-
-    def anchors(self) -> DataFrame:
-        return self._once("anchors", self._anchors)
-
-    def topic(self) -> DataFrame:
-        return self._once("topic", self._topic)
-
-    def _exact(self) -> DataFrame:
-        t = self.t
-        r_keys = (t.roster.where(F.col("researcher_id").isNotNull())
-                  .select("researcher_id", strip_ws(unicode_name_key(F.col("full_name"))).alias("_key"))
-                  .where(F.col("_key").isNotNull() & (F.col("_key") != "")).distinct())
-        p_keys = (self.name_keys.select("author_id", strip_ws(F.col("name_key")).alias("_key"))
-                  .where(F.col("_key") != "").distinct())
-        pairs = (self.candidates.select("researcher_id", "author_id").join(r_keys, "researcher_id", "inner")
-                 .join(p_keys, ["author_id", "_key"], "left_semi").select("researcher_id", "author_id").distinct())
-        return (self.candidates.join(pairs, ["researcher_id", "author_id"], "left_semi")
-                .select("researcher_id", "author_id", "search_rank"))
-
-    def affiliated(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` whose profile is affiliated with one of the researcher's employers."""
-        t = self.t
-        keys = (t.roster.where(F.col("researcher_id").isNotNull() & F.col("institution").isNotNull())
-                .select("researcher_id", catalog_institution_key(F.col("institution")).alias("institution_key"))
-                .distinct())
-        ids = (keys.join(self.lookup.where((F.col("status") == RESOLVED) & F.col("institution_id").isNotNull())
-                         .select("institution_key", "institution_id"), "institution_key", "inner")
-               .select("researcher_id", "institution_id").distinct())
-        aff = (t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"),
-                                        F.explode("affiliations").alias("a"))
-               .select("author_id", F.col("a.institution.id").alias("institution_id"))
-               .where(F.col("institution_id").isNotNull()).distinct())
-        return (pairs.select("researcher_id", "author_id").join(ids, "researcher_id", "inner")
-                .join(aff, ["author_id", "institution_id"], "left_semi")
-                .select("researcher_id", "author_id").distinct())
-
-    def _institution(self) -> DataFrame:
-        pool = (self.candidates.where(F.col("written_ok"))
-                .join(self.exact(), ["researcher_id", "author_id"], "left_anti"))
-        return (pool.join(self.affiliated(pool), ["researcher_id", "author_id"], "left_semi")
-                .select("researcher_id", "author_id", "search_rank"))
-
-    def _anchors(self) -> DataFrame:
-        tiers = (self.exact().withColumn("match_tier", F.lit(1))
-                 .unionByName(self.institution().withColumn("match_tier", F.lit(2))))
-        first = top_k(tiers, ["researcher_id"], [F.asc("match_tier"), F.asc("search_rank")], 1, "_rank")
-        fields = self.t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"),
-                                               _first_two_fields(F.col("topics")).alias("fields"))
-        return (first.join(fields, "author_id", "left")
-                .select("researcher_id", "author_id", F.col("match_tier").cast("int"),
-                        F.coalesce("fields", F.array().cast("array<string>")).alias("fields")))
-
-    def _topic(self) -> DataFrame:
-        pool = (self.candidates.where(F.col("written_ok") & F.col("sorted_ok"))
-                .join(self.exact(), ["researcher_id", "author_id"], "left_anti")
-                .join(self.institution(), ["researcher_id", "author_id"], "left_anti"))
-        anchor = self.anchors().select("researcher_id", F.col("fields").alias("anchor_fields"))
-        fields = self.t.author_profiles.select(profile_author_id(F.col("id")).alias("author_id"),
-                                               _first_two_fields(F.col("topics")).alias("fields"))
-        joined = pool.join(anchor, "researcher_id", "inner").join(fields, "author_id", "inner")
-        usable = lambda c: F.filter(c, lambda f: strip_ws(f) != "")
-        overlap = F.size(F.array_intersect(usable(F.col("fields")), usable(F.col("anchor_fields")))) > 0
-        return joined.where(overlap).select("researcher_id", "author_id", "search_rank")
-
-    def matches(self) -> DataFrame:
-        return (self.exact().withColumn("match_tier", F.lit(1))
-                .unionByName(self.institution().withColumn("match_tier", F.lit(2)))
-                .unionByName(self.topic().withColumn("match_tier", F.lit(3))))
-
-
-def flatten_author_profiles(t: Tables) -> DataFrame:
-    """One flat row per profile: name, aliases, first field, ORCID, index
-    reference, counters and the statistics as 'key: value' text."""
-    p = t.author_profiles
+def _flat_fields() -> list[Column]:
     stats = F.array_join(F.transform(F.map_entries("summary_stats"),
                                      lambda e: F.concat(e["key"], F.lit(": "), decimal_text(e["value"]))), ", ")
-    return p.select(
-        profile_author_id(F.col("id")).alias("author_id"), "display_name",
+    return [
+        profile_author_id(F.col("id")).alias("author_id"), F.col("display_name"),
         F.col("display_name_alternatives").alias("aliases"),
         F.get(F.col("topics"), 0)["field"]["display_name"].alias("field"),
         F.try_element_at("ids", F.lit("orcid")).alias("orcid"),
         F.try_element_at("ids", F.lit("index")).alias("index_ref"),
-        "works_count", "cited_by_count",
-        F.coalesce(stats, F.lit("")).alias("summary_stats"))
+        F.col("works_count"), F.col("cited_by_count"),
+        F.coalesce(stats, F.lit("")).alias("summary_stats")]
+
+
+def flatten_author_profiles(t: Tables) -> DataFrame:
+    """One flat row per profile: name, aliases, first field, ORCID, index
+    reference, counters and the statistics as 'key: value' text."""
+    return t.author_profiles.select(*_flat_fields())
 
 
 DISCOVERY_COLUMNS = ["researcher_id", "author_id", "display_name", "aliases", "field", "orcid", "index_ref",
                      "works_count", "cited_by_count", "summary_stats", "match_tier", "search_rank"]
 
 
+def _known_of_researchers(t: Tables, lookup: DataFrame) -> DataFrame:
+    """Per researcher: full-name tokens, keys of all full names and institution ids of all employers."""
+    rows = t.roster.where(F.col("researcher_id").isNotNull())
+    keys = (rows.select("researcher_id", strip_ws(unicode_name_key(F.col("full_name"))).alias("key"))
+            .groupBy("researcher_id").agg(F.collect_set(F.when(F.col("key") != "", F.col("key"))).alias("r_keys")))
+    resolved = lookup.where((F.col("status") == RESOLVED) & F.col("institution_id").isNotNull())
+    employers = (rows.select("researcher_id", catalog_institution_key(F.col("institution")).alias("institution_key")).distinct()
+                 .join(resolved.select("institution_key", "institution_id"), "institution_key")
+                 .groupBy("researcher_id").agg(F.collect_set("institution_id").alias("employers")))
+    return _researcher_tokens(t).join(keys, "researcher_id").join(employers, "researcher_id", "left")
+
+
+def _known_of_profiles(t: Tables, names: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per profile in ``wanted``: its flat fields, name tokens, name keys, institutions and first two research fields."""
+    key = strip_ws(F.col("name_key"))
+    keys = (names.join(wanted, "author_id", "left_semi").groupBy("author_id")
+            .agg(F.collect_set(F.when(key != "", key)).alias("p_keys"),
+                 F.max(F.when(F.col("name_kind") == "display", F.col("name_key"))).alias("display_key")))
+    profiles = t.author_profiles.select(*_flat_fields(), F.col("affiliations.institution.id").alias("institutions"),
+                                        _first_two_fields(F.col("topics")).alias("fields"))
+    return (profiles.join(wanted, "author_id", "left_semi").join(keys, "author_id", "left")
+            .withColumn("p_tokens", token_list(F.col("display_key"))))
+
+
+def judged_candidates(t: Tables, lookup: DataFrame | None = None, reuse: bool = False) -> DataFrame:
+    """Every candidate pair with its profile's flat fields and what speaks for it.
+
+    ``same_name`` and ``same_employer`` are never null; ``match_tier`` is 1, 2 or 3, or null
+    for a rejected pair; ``fields`` are the profile's first two research fields.  Each
+    candidate meets its profile once, all tests are columns, and the anchor is a minimum over
+    the researcher's candidates (25 at most).  With ``reuse``, names, candidates and the result are
+    written below the shared checkpoint folder, so that the search runs once."""
+    keep = materialize if reuse else lambda df: df
+    lookup = refresh_institution_lookup(t) if lookup is None else lookup
+    names = keep(profile_names(t))
+    candidates = keep(name_search_candidates(t, names=names).drop("extra_tokens"))
+    pairs = (candidates.join(_known_of_researchers(t, lookup), "researcher_id", "left")
+             .join(_known_of_profiles(t, names, candidates.select("author_id").distinct()), "author_id"))
+    never = F.lit(False)
+    tested = pairs.select(
+        *pairs.columns, *_compatible(F.col("p_tokens"), F.col("r_tokens")),
+        F.coalesce(F.arrays_overlap("p_keys", "r_keys"), never).alias("same_name"),
+        F.coalesce(F.arrays_overlap("institutions", "employers"), never).alias("same_employer"))
+    early = tested.withColumn("early_tier", F.when(F.col("same_name"), 1).when(F.col("written_ok") & F.col("same_employer"), 2))
+    anchor = F.min(F.when(F.col("early_tier").isNotNull(), F.struct("early_tier", "search_rank", "fields")))
+    usable = F.filter("fields", lambda field: strip_ws(field) != "")
+    topical = F.col("written_ok") & F.col("sorted_ok") & F.arrays_overlap(usable, F.col("anchor.fields"))
+    judged = (early.withColumn("anchor", anchor.over(Window.partitionBy("researcher_id")))
+              .withColumn("match_tier", F.coalesce("early_tier", F.when(topical, 3))))
+    return keep(judged.select("researcher_id", "search_rank", "match_tier", "same_name", "same_employer", "fields",
+                              *[c for c in DISCOVERY_COLUMNS if c not in ("researcher_id", "search_rank", "match_tier")]))
+
+
+def tier_matches(judged: DataFrame, tier: int) -> DataFrame:
+    """Pairs that were accepted in one tier."""
+    return judged.where(F.col("match_tier") == tier).select("researcher_id", "author_id", "search_rank")
+
+
+def anchor_profiles(judged: DataFrame) -> DataFrame:
+    """Each researcher's first exact match in search order, or else first institution match."""
+    early = judged.where(F.col("match_tier") < 3)
+    first = early.groupBy("researcher_id").agg(F.min(F.struct("match_tier", "search_rank", "author_id", "fields")).alias("a"))
+    return first.select("researcher_id", "a.author_id", "a.match_tier",
+                        F.coalesce("a.fields", F.array().cast("array<string>")).alias("fields"))
+
+
 def discover_profiles(t: Tables, lookup: DataFrame | None = None, reuse: bool = False) -> DataFrame:
     """Accepted profiles per researcher with their flattened fields, or one
     all-null row for a researcher with none."""
-    m = Discovery(t, lookup, reuse).matches()
-    matched = m.join(flatten_author_profiles(t), "author_id", "left")
+    matched = judged_candidates(t, lookup, reuse).where(F.col("match_tier").isNotNull())
     researchers = t.roster.select("researcher_id").where(F.col("researcher_id").isNotNull()).distinct()
-    unmatched = researchers.join(m.select("researcher_id"), "researcher_id", "left_anti")
-    out = matched.unionByName(unmatched, allowMissingColumns=True)
-    return out.select(*DISCOVERY_COLUMNS).withColumn("match_tier", F.col("match_tier").cast("int"))
+    return researchers.join(matched, "researcher_id", "left").select(*DISCOVERY_COLUMNS)
 
 
 def compile_researchers(t: Tables, matches: DataFrame | None = None) -> DataFrame:

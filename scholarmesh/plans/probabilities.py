@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarmesh.operators.joins import probably_wanted
-from scholarmesh.plans.discovery import Discovery
+from scholarmesh.plans.discovery import judged_candidates
 from scholarmesh.plans.linking import works_for_roster_dois
 from scholarmesh.session import materialize
 from scholarmesh.sources.tables import Tables
@@ -20,15 +20,12 @@ FLAGS = ["same_name", "same_employer", "same_paper"]
 
 def match_evidence(t: Tables) -> DataFrame:
     """Candidate pairs of the name search with the three flags, which are never null."""
-    search = Discovery(t, reuse=True)
-    pairs = search.candidates.select("researcher_id", "author_id")
+    pairs = judged_candidates(t, reuse=True).select("researcher_id", "author_id", "same_name", "same_employer")
     asked = t.roster.select("researcher_id", F.trim("doi").alias("doi")).where("researcher_id is not null and doi != ''").distinct()
     works = works_for_roster_dois(t).select("work_id", F.trim("doi").alias("doi"))
     papers = materialize(asked.join(works, "doi").select("researcher_id", "work_id").distinct(), "researcher-papers")
     written = probably_wanted(t.authorships.select("work_id", "author_id"), papers, "work_id").join(papers, "work_id").select("researcher_id", "author_id")
-    facts = {"same_name": search.exact().select("researcher_id", "author_id"), "same_employer": search.affiliated(pairs), "same_paper": written}
-    for name, found in facts.items():
-        pairs = pairs.join(found.distinct().withColumn(name, F.lit(True)), ["researcher_id", "author_id"], "left")
+    pairs = pairs.join(written.distinct().withColumn("same_paper", F.lit(True)), ["researcher_id", "author_id"], "left")
     return pairs.select("researcher_id", "author_id", *[F.coalesce(name, F.lit(False)).alias(name) for name in FLAGS])
 
 
