@@ -116,7 +116,7 @@ def top_hit_links(spark, root):
 
 # Profile discovery -----------------------------------------------------------
 
-from scholarmesh.plans import discovery
+from scholarmesh.plans import discovery, totals
 from scholarmesh.sources.sinks import append_rows, table_exists
 
 
@@ -162,6 +162,13 @@ def compile_researchers(spark, root):
     return discovery.compile_researchers(t, discovery.discover_profiles(t, reuse=True))
 
 
+def refresh_researcher_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Number of works and citations of each matched researcher; a later run over changed works counts only the changes."""
+    t = _t(spark, root)
+    return totals.refresh_totals(discovery.discover_profiles(t, reuse=True), t.authorships, t.works,
+                                 _snapshot_output(spark, root, "researcher_totals"))
+
+
 def compiled_preview(spark, root):
     return discovery.compiled_preview(_t(spark, root))
 

@@ -60,8 +60,12 @@ def bibliography_details(t: Tables, checked: DataFrame) -> DataFrame:
         "researcher_key", "author_id", "work_id", "title", "doi", "publication_year", "cited_by_count")
 
 
-def bibliography_summary(checked: DataFrame, details: DataFrame) -> DataFrame:
-    """Per researcher with a passed profile: names, number of work rows and citations."""
+def bibliography_summary(checked: DataFrame, details: DataFrame, distinct_works: bool = False) -> DataFrame:
+    """Per researcher with a passed profile: names, number of work rows and citations.
+
+    A work shared by two profiles counts for each, or once with ``distinct_works``."""
+    if distinct_works:
+        details = details.dropDuplicates(["researcher_key", "work_id"])
     totals = details.groupBy("researcher_key").agg(
         F.count(F.lit(1)).alias("works_count"),
         F.sum(F.coalesce("cited_by_count", F.lit(0))).alias("cited_by_count"))

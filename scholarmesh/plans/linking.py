@@ -83,29 +83,31 @@ def roster_coauthors(t: Tables) -> DataFrame:
                     "author_seq", "display_name", "aliases"))
 
 
-def _author_names(t: Tables, author_ids: DataFrame, with_aliases: bool = True) -> DataFrame:
+def _author_names(t: Tables, author_ids: DataFrame, split_aliases: bool = False) -> DataFrame:
     """Long table (author_id, name, name_rank) of display names (rank 0) and
-    non-null aliases (rank 1) of the given authors."""
+    non-null aliases (rank 1) of the given authors; aliases whole, or cut at commas."""
     names = (restrict_to_keys(t.authors, author_ids, "author_id")
              .select("author_id", F.col("display_name").alias("name"), F.lit(0).alias("name_rank"))
              .where(F.col("name").isNotNull()))
-    if with_aliases:
-        aliases = (restrict_to_keys(t.author_aliases, author_ids, "author_id")
-                   .where(F.col("alias").isNotNull())
-                   .select("author_id", F.col("alias").alias("name"), F.lit(1).alias("name_rank")))
-        names = names.unionByName(aliases)
-    return names
+    alias = F.explode(F.split("alias", ",")) if split_aliases else F.col("alias")
+    aliases = (restrict_to_keys(t.author_aliases, author_ids, "author_id")
+               .where(F.col("alias").isNotNull())
+               .select("author_id", alias.alias("name"), F.lit(1).alias("name_rank")))
+    return names.unionByName(aliases)
 
 
-def alias_name_scores(t: Tables) -> DataFrame:
+def alias_name_scores(t: Tables, split_aliases: bool = False) -> DataFrame:
     """Best score of each researcher name against each co-author of their paper,
-    over the co-author's display name and every alias, with the name that gave it."""
+    over the co-author's display name and every alias, with the name that gave it.
+
+    With ``split_aliases``, the parts of an alias between commas are names of their own:
+    ``Ruiz, Ana`` then also gives ``Ruiz``, which fits every Ruiz."""
     rows = _roster_works(t, t.roster.where(F.col("researcher_id").isNotNull())
                          .select("researcher_id", "full_name", "doi"))
     pairs = (rows.join(_authorships(t).select("work_id", "author_id").where(F.col("author_id").isNotNull()),
                        "work_id", "inner")
              .select("researcher_id", "full_name", "author_id").distinct())
-    names = _author_names(t, pairs).withColumn("name_key", ascii_name_key(F.col("name")))
+    names = _author_names(t, pairs, split_aliases).withColumn("name_key", ascii_name_key(F.col("name")))
     keyed = pairs.withColumn("full_key", ascii_name_key(F.col("full_name")))
     scored = score_pairs(keyed.join(names, "author_id", "inner"), "full_key", "name_key")
     best = (scored.groupBy("researcher_id", "full_name", "author_id")
@@ -134,7 +136,7 @@ def score_name_pairs(t: Tables) -> DataFrame:
                                                 F.col("score").cast("int"))
 
 
-def _scored_candidates(t: Tables, roster: DataFrame) -> DataFrame:
+def _scored_candidates(t: Tables, roster: DataFrame, split_aliases: bool = False) -> DataFrame:
     """All authorships of the works with each researcher's DOI(s), with the name's ``score``.
 
     A row without a work or authors is a candidate with a score of 0."""
@@ -142,7 +144,7 @@ def _scored_candidates(t: Tables, roster: DataFrame) -> DataFrame:
                                      .select("researcher_id", "full_name", "doi")), "roster-works")
     cand = materialize(expand_to_authorships(rows, _authorships(t)))
     authored = cand.select("author_id").where(F.col("author_id").isNotNull())
-    names = _author_names(t, authored).withColumn("name_key", ascii_name_key(F.col("name")))
+    names = _author_names(t, authored, split_aliases).withColumn("name_key", ascii_name_key(F.col("name")))
     keys = (cand.where(F.col("author_id").isNotNull()).select("full_name", "author_id").distinct()
             .withColumn("full_key", ascii_name_key(F.col("full_name"))))
     scored = (score_pairs(keys.join(names, "author_id", "inner"), "full_key", "name_key")
@@ -161,9 +163,9 @@ def candidate_rank() -> Column:
     return F.struct((-F.col("score")).alias("minus_score"), *fields)
 
 
-def best_candidates(t: Tables, roster: DataFrame) -> DataFrame:
+def best_candidates(t: Tables, roster: DataFrame, split_aliases: bool = False) -> DataFrame:
     """Each researcher's best candidate (``researcher_id``, ``best`` as in :func:`candidate_rank`)."""
-    return _scored_candidates(t, roster).groupBy("researcher_id").agg(F.min(candidate_rank()).alias("best"))
+    return _scored_candidates(t, roster, split_aliases).groupBy("researcher_id").agg(F.min(candidate_rank()).alias("best"))
 
 
 def named_links(t: Tables, best: DataFrame) -> DataFrame:
@@ -183,14 +185,15 @@ def named_links(t: Tables, best: DataFrame) -> DataFrame:
         "score")
 
 
-def link_by_doi(t: Tables, roster: DataFrame | None = None) -> DataFrame:
+def link_by_doi(t: Tables, roster: DataFrame | None = None, split_aliases: bool = False) -> DataFrame:
     """One row per researcher: the best-matching author of their known paper(s).
 
     Candidates are all authorships of the works with the researcher's DOI(s);
     a row without a work or authors is a score-0 candidate.  Ties break by
     author_id, work_id, author_seq, doi, full_name, author_position (ascending, nulls last).
-    Below score 90 the author fields are null; work_id and score stay."""
-    return named_links(t, best_candidates(t, t.roster if roster is None else roster))
+    Below score 90 the author fields are null; work_id and score stay.  ``split_aliases`` as in
+    :func:`alias_name_scores`."""
+    return named_links(t, best_candidates(t, t.roster if roster is None else roster, split_aliases))
 
 
 def conflict_free_links(t: Tables) -> DataFrame:
