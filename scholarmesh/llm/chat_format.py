@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scholarmesh.session import materialize
 
 SEGMENT = 1024  # turns of a conversation that are put together at once
+TEXT_BYTES = 1 << 28  # a row of a table can't hold texts without limit
 
 
 def _turn_hash(seed: int) -> Column:
@@ -54,7 +55,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     not read.  Turns stand in ascending order as ``<|role|>``, the text and ``<|end|>`` on
-    lines of their own.  A conversation of more than 1024 turns continues in further parts.
+    lines of their own.  A conversation is one text, whatever its number of turns; one of more
+    than 256 MB goes on in a further ``part``, as no table row could hold it.
     Repeated rows count once; different rows for one turn all stay, by role and text.
     Rows without a conversation id are left out, a null turn stands before the first, a null
     role is ``unknown`` and a null text empty."""
@@ -62,7 +64,15 @@ def format_chats(conversations: DataFrame) -> DataFrame:
              .select("conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), "role", "text"))
     kept = turns.join(maximal_conversations(turns), "conv_id").distinct()
     line = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = (kept.groupBy("conv_id", F.floor(F.greatest("turn", F.lit(0)) / SEGMENT).cast("int").alias("part"))
-             .agg(F.sort_array(F.collect_list(line)).alias("turns")))
+    segments = (kept.groupBy("conv_id", F.floor(F.greatest("turn", F.lit(0)) / SEGMENT).alias("segment"))
+                .agg(F.sort_array(F.collect_list(line)).alias("turns")))
     rendered = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>\n")))
-    return parts.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join(rendered, "").alias("text"))
+    segments = materialize(segments.select("conv_id", "segment", F.size("turns").alias("n_turns"), F.array_join(rendered, "").alias("text"))
+                           .withColumn("bytes", F.octet_length("text").cast("long")), "chat-segments")
+    # Only sizes are put in order; the texts of a part meet afterwards.
+    earlier = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
+    parts = segments.select("conv_id", "segment", F.floor(before / TEXT_BYTES).cast("int").alias("part"))
+    texts = F.sort_array(F.collect_list(F.struct("segment", "text")))["text"]
+    return (segments.join(parts, ["conv_id", "segment"]).groupBy("conv_id", "part")
+            .agg(F.sum("n_turns").cast("int").alias("n_turns"), F.array_join(texts, "").alias("text")))

@@ -221,9 +221,11 @@ def test_only_maximal_conversations_stay(spark):
     rows = [(c, i, r, t, "z") for c, turns in logs.items() for i, (r, t) in enumerate(turns)] + [(2, 0, "user", "hi", "z"), (None, 0, "user", "lost", "z")]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part string")
     out = {(r.conv_id, r.part): r for r in chat_format.format_chats(chats).collect()}
-    assert set(out) == {(2, 0), (5, 0), (6, 0), (6, 1), (6, 2)}
+    assert set(out) == {(2, 0), (5, 0), (6, 0)}
     assert out[2, 0].text == "<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\n<|end|>\n<|user|>\n\n<|end|>\n<|unknown|>\nbye\n<|end|>\n"
-    assert sum(out[6, p].n_turns for p in range(3)) == 3000
+    assert out[6, 0].n_turns == 3000
+    lines = [r[3] for r in sorted(r for r in rows if r[0] == 6)]
+    assert out[6, 0].text.split("\n")[1::3] == lines
     assert chat_format.format_chats(chats.limit(0)).count() == 0
 
 
