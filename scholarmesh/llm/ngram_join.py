@@ -41,12 +41,16 @@ PROBE_COST = 0.0085   # cost of a binary probe against a step of the heap, as pu
 def _merged(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Different entries of sorted lists, in order, and how many lists hold each.
 
-    A heap merges them step by step. Python takes too long for that when lists hold
-    many near copies; a stable sort then merges the same sorted runs at once."""
-    if sum(map(len, lists)) < 500:
-        merged = np.fromiter(heapq.merge(*(x.tolist() for x in lists)), np.int64)
-    else:
-        merged = np.sort(np.concatenate(lists), kind="stable")
+    A heap gives the two shortest lists, which are merged into one, until one is left."""
+    heap = [(len(x), i, x) for i, x in enumerate(lists)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        _, _, one = heapq.heappop(heap)
+        _, i, other = heap[0]
+        both = np.concatenate((one, other))
+        both.sort(kind="stable")  # two sorted runs: a merge
+        heapq.heapreplace(heap, (len(both), i, both))
+    merged = heap[0][2]
     first = np.flatnonzero(np.diff(merged, prepend=-1))
     return merged[first], np.diff(first, append=len(merged))
 
