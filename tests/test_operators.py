@@ -1,7 +1,7 @@
 """Operators on small hand-built tables, including rows with nulls and repeats."""
 
 from scholarmesh.operators.joins import backfill, expand_to_authorships
-from scholarmesh.operators.search import containment_hits
+from scholarmesh.operators.search import containment_hits, first_hits
 from scholarmesh.plans.analytics import researcher_h_index
 from scholarmesh.plans.crosswalk import flag_first_appearance
 
@@ -39,6 +39,25 @@ def test_containment_equals_brute_force(spark):
     assert got == brute
 
 
+def test_first_hits_are_the_best_of_all_hits(spark):
+    queries = [(1, ["ana", "ruiz"]), (2, ["ruiz", "ana"]), (3, ["luis"]), (3, ["ana", "pena"]), (4, []), (5, ["eva"])]
+    names = [(i, ["ana", "ruiz"], i % 7 or None) for i in range(40)]  # namesakes
+    names += [(i, ["ruiz", "ana", "pena"], i % 7 or None) for i in range(20, 60)] + [(70, ["luis", "pena"], 1), (71, ["luis"], None)]
+    got = first_hits(spark.createDataFrame(queries, "q int, qt array<string>"), "q", "qt",
+                     spark.createDataFrame(names, "n int, nt array<string>, cited int"), "n", "nt", ["cited"], 25)
+    expected = []
+    for q in {q for q, _ in queries}:
+        best = {}
+        for tokens in [set(qt) for key, qt in queries if key == q and qt]:
+            for n, nt, cited in names:
+                if tokens <= set(nt):
+                    best[n] = min(best.get(n, (9,)), (len(set(nt) - tokens), cited is None, -(cited or 0), n))
+        expected += [(q, row[3], row[0], rank) for rank, row in enumerate(sorted(best.values())[:25], 1)]
+    assert sorted(tuple(r) for r in got.select("q", "n", "extra_tokens", "search_rank").collect()) == sorted(expected)
+    # Names are cut down before they meet the queries.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit") >= 3
+
+
 def test_h_index(spark):
     rows = [(1, 100 + i, c) for i, c in enumerate([10, 8, 5, 4, 3])] + [(2, 200, 0), (2, 201, None), (1, 100, 10)]
     df = spark.createDataFrame(rows, "researcher_id bigint, work_id bigint, cited_by_count bigint")
