@@ -18,7 +18,7 @@ from scholarmesh.functions.names import ascii_name_key, fold_accents, strip_ws,
 from scholarmesh.operators.aggregates import group_aliases
 from scholarmesh.operators.joins import expand_to_authorships, restrict_to_keys
 from scholarmesh.operators.assignment import one_to_one
-from scholarmesh.operators.search import containment_hits, top_k
+from scholarmesh.operators.search import first_hits, top_k
 from scholarmesh.operators.similarity import score_pairs, similar_names
 from scholarmesh.session import materialize
 from scholarmesh.sources.tables import Tables
@@ -289,13 +289,13 @@ def top_hit_links(t: Tables) -> DataFrame:
 
     Hits are authors whose display-name key contains every query token, ranked
     by extra tokens then author_id; only rank 1 is ever scored."""
-    queries = unlinked_name_keys(t).withColumn("q_tokens", tokens(F.col("query_key")))
+    queries = materialize(unlinked_name_keys(t).withColumn("q_tokens", tokens(F.col("query_key"))), "name-queries")
     names = (t.authors.select("author_id", "display_name")
-             .withColumn("name_key", ascii_name_key(F.col("display_name")))
-             .withColumn("n_tokens", tokens(F.col("name_key"))))
-    hits = containment_hits(queries, ["researcher_id", "query_key"], "q_tokens", names, "n_tokens")
-    first = top_k(hits, ["researcher_id", "query_key"], [F.asc("extra_tokens"), F.asc("author_id")], 1, "_rank")
-    scored = score_pairs(first, "query_key", "name_key").where(F.col("score") >= LINK_THRESHOLD)
+             .withColumn("n_tokens", tokens(ascii_name_key(F.col("display_name")))))
+    names = materialize(names, "author-names")
+    first = first_hits(queries, "query_key", "q_tokens", names, "author_id", "n_tokens", [], 1, "_rank").select("query_key", "author_id")
+    first = first.join(names.select("author_id", "display_name"), "author_id").withColumn("name_key", ascii_name_key(F.col("display_name")))
+    scored = queries.select("researcher_id", "query_key").join(score_pairs(first, "query_key", "name_key").where(F.col("score") >= LINK_THRESHOLD), "query_key")
     best = top_k(scored, ["researcher_id"], [F.desc("score"), F.asc("author_id")], 1, "_rank")
     return best.select("researcher_id", "author_id", "display_name", F.col("score").cast("int"))
 
