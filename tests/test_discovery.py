@@ -1,6 +1,6 @@
 """Tiered discovery on a hand-built catalog (all people and names are made up for the test)."""
 
-from scholarmesh.plans.discovery import compile_researchers, discover_profiles
+from scholarmesh.plans.discovery import compile_researchers, compiled_preview, discover_profiles
 from scholarmesh.sources.tables import Tables
 
 PROFILE_SCHEMA = ("id string, display_name string, display_name_alternatives array<string>, "
@@ -57,3 +57,9 @@ def test_rollup(spark):
     assert got[1] == ([1, 3], "X", 6, 110)
     assert got[3] == ([4], None, 3, 0)
     assert set(got) == {1, 2, 3}
+
+
+def test_preview_searches_once(spark, data_dir):
+    preview = compiled_preview(Tables(spark, f"{data_dir}/sf0.001"))
+    assert preview.count() == 5
+    assert not [path for path in preview.inputFiles() if "author_profiles" in path]  # it goes on from the stored search
