@@ -16,7 +16,7 @@ from scholarmesh.functions.names import strip_ws
 from scholarmesh.operators.graph import coauthor_hll, connected_components
 from scholarmesh.operators.joins import restrict_to_keys
 from scholarmesh.plans.discovery import discover_profiles, profile_author_id
-from scholarmesh.plans.linking import link_by_doi
+from scholarmesh.plans.linking import HUB_AUTHORS, link_by_doi
 from scholarmesh.session import materialize
 from scholarmesh.sources.tables import Tables
 
@@ -119,9 +119,6 @@ def institution_output(t: Tables) -> DataFrame:
                     F.coalesce("citations", F.lit(0)).cast("bigint").alias("citations")))
 
 
-HUB_AUTHORS = 1000
-
-
 def coauthor_counts(t: Tables, matches: DataFrame, hub_authors: int = HUB_AUTHORS) -> DataFrame:
     """Distinct co-authors (excluding the researcher's own profiles) and the number
     of the researcher's works that have any, per matched researcher.

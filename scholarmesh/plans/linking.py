@@ -16,14 +16,15 @@ from scholarmesh.functions.identifiers import (
     catalog_author_url, coerce_author_link, doi_url, index_identifier)
 from scholarmesh.functions.names import ascii_name_key, fold_accents, strip_ws, tokens
 from scholarmesh.operators.aggregates import group_aliases
-from scholarmesh.operators.joins import expand_to_authorships, restrict_to_keys
+from scholarmesh.operators.joins import expand_to_authorships, probably_wanted, restrict_to_keys
 from scholarmesh.operators.assignment import one_to_one
-from scholarmesh.operators.search import first_hits, top_k
+from scholarmesh.operators.search import containment_hits, first_hits, top_k
 from scholarmesh.operators.similarity import score_pairs, similar_names
 from scholarmesh.session import materialize
 from scholarmesh.sources.tables import Tables
 
 LINK_THRESHOLD = 90
+HUB_AUTHORS = 1000
 
 
 def _doi_key(c):
@@ -163,9 +164,61 @@ def candidate_rank() -> Column:
     return F.struct((-F.col("score")).alias("minus_score"), *fields)
 
 
-def best_candidates(t: Tables, roster: DataFrame, split_aliases: bool = False) -> DataFrame:
-    """Each researcher's best candidate (``researcher_id``, ``best`` as in :func:`candidate_rank`)."""
-    return _scored_candidates(t, roster, split_aliases).groupBy("researcher_id").agg(F.min(candidate_rank()).alias("best"))
+AUTHORSHIP_FIELDS = ["author_id", "author_seq", "author_position"]
+
+
+def _first_authorship() -> Column:
+    """The authorship that comes first among equals: smallest fields in the order of CANDIDATE_ORDER, nulls last."""
+    return F.min(F.struct(*[part for c in AUTHORSHIP_FIELDS for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]))
+
+
+def _fitting_keys(asked: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of ``asked`` (``full_key``, ``work_id``) with the ``first`` authorship of each name on the work
+    (``keys``) that contains all their tokens or has no others: such names score 100.
+
+    The work is one more token, so that names meet only within it."""
+    on_work = lambda c: F.array_append(tokens(F.col(c)), F.concat(F.lit("work "), F.col("work_id").cast("string")))
+    named = lambda df, c: df.where(F.size(tokens(F.col(c))) > 0)
+    q = named(asked, "full_key").select("full_key", F.col("work_id").alias("asked_work"), on_work("full_key").alias("q_tokens"))
+    n = named(keys, "name_key").select("name_key", "work_id", "first", on_work("name_key").alias("n_tokens"))
+    longer = containment_hits(q, ["full_key", "asked_work"], "q_tokens", n, "n_tokens")
+    shorter = containment_hits(n, ["name_key", "work_id"], "n_tokens", q, "q_tokens")
+    return longer.select("full_key", "work_id", "first").unionByName(shorter.select("full_key", "work_id", "first"))
+
+
+def best_candidates(t: Tables, roster: DataFrame, split_aliases: bool = False, hub_authors: int = HUB_AUTHORS) -> DataFrame:
+    """Each researcher's best candidate (``researcher_id``, ``best`` as in :func:`candidate_rank`).
+
+    Authors with equal names on one work are compared once, as only the first of them can win.  On works with
+    at least ``hub_authors`` different names, those that fit a researcher's name word for word are looked up;
+    all others are scored only for researchers without such a name."""
+    rows = materialize(_roster_works(t, roster.where(F.col("researcher_id").isNotNull()).select("researcher_id", "full_name", "doi"))
+                       .withColumn("full_key", ascii_name_key(F.col("full_name"))), "roster-works")
+    asked = rows.where(F.col("work_id").isNotNull()).select("full_key", "work_id").distinct()
+    listed = materialize(restrict_to_keys(probably_wanted(_authorships(t), asked, "work_id"), asked, "work_id"), "listed-authors")
+    names = (_author_names(t, listed.select("author_id"), split_aliases)
+             .select("author_id", ascii_name_key(F.col("name")).alias("name_key")).distinct())
+    keys = materialize(listed.join(names, "author_id").groupBy("work_id", "name_key").agg(_first_authorship().alias("first")), "listed-names")
+
+    hubs = keys.groupBy("work_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= hub_authors).select("work_id")
+    # Between shorter names, only one that fits word for word can score 100.
+    on_hubs = asked.join(hubs, "work_id", "left_semi").where(F.length("full_key") < 80)
+    fitting = materialize(_fitting_keys(on_hubs, keys.join(hubs, "work_id", "left_semi")).groupBy("full_key", "work_id")
+                          .agg(F.min("first").alias("first")), "fitting-names")
+    others = asked.join(fitting, ["full_key", "work_id"], "left_anti").join(keys, "work_id")
+    rank = F.struct((-F.col("score")).alias("minus_score"), "first")
+    scored = (score_pairs(others, "full_key", "name_key").select("full_key", "work_id", "score", "first")
+              .unionByName(fitting.select("full_key", "work_id", F.lit(100).alias("score"), "first"))
+              .groupBy("full_key", "work_id").agg(F.min(rank).alias("named")))
+
+    # Authors without a name, and rows without a work or authors, are candidates with a score of 0.
+    anybody = listed.groupBy("work_id").agg(_first_authorship().alias("anybody"))
+    found = rows.join(scored, ["full_key", "work_id"], "left").join(anybody, "work_id", "left")
+    least = F.struct(F.lit(0).alias("minus_score"), F.col("anybody").alias("first"))
+    found = found.withColumn("found", F.when(F.col("named.minus_score") < 0, F.col("named")).otherwise(least))
+    found = found.select("researcher_id", "full_name", "doi", "work_id", (-F.col("found.minus_score")).alias("score"),
+                         *[F.col(f"found.first.{c}").alias(c) for c in AUTHORSHIP_FIELDS])
+    return found.groupBy("researcher_id").agg(F.min(candidate_rank()).alias("best"))
 
 
 def named_links(t: Tables, best: DataFrame) -> DataFrame:

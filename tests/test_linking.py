@@ -3,6 +3,7 @@
 import pytest
 
 from scholarmesh.functions.scoring import token_set_ratio
+from scholarmesh.operators.similarity import score_pairs
 from scholarmesh.plans import linking, probabilities
 from scholarmesh.plans.probabilities import FLAGS, fit_shares
 from scholarmesh.sources.stored_keys import store_by_key
@@ -39,6 +40,28 @@ def test_link_by_doi(spark):
     assert named == {2: ("https://catalog.example.org/A3", "Bo Chen", ["B. Chen"]), 7: ("https://catalog.example.org/A5", "Carl Stone", ["Lind, Eva"]), 8: (None, None, None)}
 
 
+@pytest.mark.parametrize("hub_authors", [50, 1000])
+def test_busy_work_is_not_listed_for_each_researcher(spark, monkeypatch, hub_authors):
+    """30 researchers on a work of 900 authors with 90 names: the best author is found and few names are scored."""
+    names = {a: f"{'abcdefghi'[a % 9]}na {'klmnopqrst'[a % 10]}uiz" + (" lopez" if a % 7 == 0 else "") for a in range(1, 901)}
+    asked = {r: names[r] if r % 3 else f"{names[r]} perez" if r % 2 else names[r][1:] for r in range(1, 31)}
+    t = tables(spark, [(r, name, "10.1/busy", None, None) for r, name in asked.items()])
+    t = (t.with_table("works", spark.createDataFrame([(20, "10.1/busy")], "work_id bigint, doi string"))
+         .with_table("authors", spark.createDataFrame(list(names.items()), "author_id bigint, display_name string"))
+         .with_table("authorships", spark.createDataFrame([(20, a, "middle", a) for a in names], "work_id bigint, author_id bigint, author_position string, author_seq int")))
+    compared = []
+
+    def counted(pairs, *keys):
+        compared.append(pairs.count())
+        return score_pairs(pairs, *keys)
+
+    monkeypatch.setattr(linking, "score_pairs", counted)
+    best = {r.researcher_id: (-r.best.minus_score, r.best.author_id) for r in linking.best_candidates(t, t.roster, hub_authors=hub_authors).collect()}
+    scores = {r: {a: token_set_ratio(name, other) for a, other in names.items()} for r, name in asked.items()}
+    assert best == {r: min(((s, a) for a, s in found.items()), key=lambda x: (-x[0], x[1])) for r, found in scores.items()}
+    assert sum(compared) < 30 * 900 / 4
+
+
 def test_filled_roster_and_run_log(spark):
     own = "https://catalog.example.org/A"
     t = tables(spark, [(1, "Ana Ruiz", "10.1/a", None, None), (2, "Eva Lind", "10.1/alias", None, None), (2, "Eva Lind", "10.1/alias", None, "last"),
