@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarmesh.functions.scoring import token_set_ratio
+from scholarmesh.operators import similarity
 from scholarmesh.operators.assignment import one_to_one
 from scholarmesh.operators.joins import probably_wanted
-from scholarmesh.operators.similarity import pair_signatures, similar_names, smallest_ratio
+from scholarmesh.operators.similarity import letter_pairs, pair_signatures, pair_sketch, similar_names, smallest_ratio
 from scholarmesh.session import ship_package
 
 WORDS = ["jose", "maria", "garcia", "lopez", "hernandez", "li", "wu", "ana", "o", "de la", "smith", "jon", "john", "aa", "aaa", "aaaa", "x", "1"]
@@ -49,6 +50,22 @@ def test_close_names_share_a_signature():
             assert set(pair_signatures(a, smallest_ratio(90), order)) & set(pair_signatures(b, smallest_ratio(90), order)), (a, b)
 
 
+def test_sketches_differ_in_no_more_bits_than_names_in_letter_pairs():
+    rng = random.Random(5)
+    for a, b in zip(names(rng, 2000), names(rng, 2000)):
+        unlike = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(pair_sketch(a), pair_sketch(b)))
+        assert unlike <= len(set(letter_pairs(a)) ^ set(letter_pairs(b)))
+
+
+def test_names_in_several_blocks_all_meet(spark, monkeypatch):
+    ship_package(spark)
+    monkeypatch.setattr(similarity, "SKETCH_BLOCK", 40)
+    rng = random.Random(6)
+    left, right = names(rng, 100), names(rng, 130)
+    got = similar_names(*[spark.createDataFrame([(n,) for n in side], "key string") for side in (left, right)], 90)
+    assert {tuple(r) for r in got.collect()} == {(a, b, s) for a in left for b in right if (s := token_set_ratio(a, b)) >= 90}
+
+
 def test_one_to_one_equals_taking_in_order(spark):
     rng = random.Random(3)
     pairs = {(rng.randrange(40), rng.randrange(25)): rng.randint(90, 93) for _ in range(300)} | {(100 + i, 200 + i + d): 99 for i in range(6) for d in (0, 1)}
