@@ -1,8 +1,8 @@
 """Alignment of the ordered author lists that the index and the catalog hold of one paper.
 
 The lists may lack authors, have others or be shifted.  Authors pair by name, never crosswise,
-so that the total name score is highest.  Similar names are found once for the whole catalog;
-an alignment then sees only the places of its paper that could pair."""
+so that the total name score is highest.  Names are compared within their paper only;
+an alignment then sees only the places that could pair."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from scholarmesh.functions.authorlists import paper_authors
 from scholarmesh.functions.identifiers import trimmed_key
 from scholarmesh.functions.names import ascii_name_key
 from scholarmesh.operators.joins import probably_wanted
-from scholarmesh.operators.similarity import similar_names
+from scholarmesh.operators.similarity import similar_names_within
 from scholarmesh.plans.index_harvest import flatten_index_authors
 from scholarmesh.plans.linking import LINK_THRESHOLD
 from scholarmesh.session import materialize
@@ -98,9 +98,10 @@ def align_author_lists(t: Tables) -> DataFrame:
     catalog_names = t.authors.select("author_id", F.trim(ascii_name_key(F.col("display_name"))).alias("catalog_key"))
     placed = materialize(placed.join(catalog_names, "author_id", "left"), "placed-authors")
 
-    near = materialize(similar_names(listed.select(F.col("index_key").alias("key")), placed.select(F.col("catalog_key").alias("key")), LINK_THRESHOLD), "near-names")
-    near = near.select(F.col("left_key").alias("index_key"), F.col("right_key").alias("catalog_key"), "score")
-    pairs = listed.join(near, "index_key").join(placed, ["work_id", "catalog_key"])
+    near = similar_names_within(listed.select("work_id", F.col("index_key").alias("key")), placed.select("work_id", F.col("catalog_key").alias("key")),
+                                "work_id", LINK_THRESHOLD)
+    near = near.select("work_id", F.col("left_key").alias("index_key"), F.col("right_key").alias("catalog_key"), "score")
+    pairs = listed.join(near, ["work_id", "index_key"]).join(placed, ["work_id", "catalog_key"])
     chosen = materialize(_aligned(pairs), "aligned-authors")
 
     mine = listed.join(chosen, ["list_id", "list_place"], "left").select("work_id", "list_place", "authid", "author_seq", "author_id", "score")

@@ -9,7 +9,7 @@ from scholarmesh.functions.scoring import token_set_ratio
 from scholarmesh.operators import similarity
 from scholarmesh.operators.assignment import one_to_one
 from scholarmesh.operators.joins import probably_wanted
-from scholarmesh.operators.similarity import letter_pairs, pair_signatures, pair_sketch, similar_names, smallest_ratio
+from scholarmesh.operators.similarity import letter_pairs, pair_signatures, pair_sketch, similar_names, similar_names_within, smallest_ratio
 from scholarmesh.session import ship_package
 
 WORDS = ["jose", "maria", "garcia", "lopez", "hernandez", "li", "wu", "ana", "o", "de la", "smith", "jon", "john", "aa", "aaa", "aaaa", "x", "1"]
@@ -38,6 +38,15 @@ def test_similar_names_equal_all_pairs(spark, threshold):
     assert threshold != 90 or ("jon smith", "john smith", 95) in want
 
 
+def test_similar_names_within_groups_equal_all_pairs_of_each(spark):
+    ship_package(spark)
+    rng = random.Random(7)
+    left, right = ([(rng.randrange(4), n) for n in [*names(rng, count), *extra]] for count, extra in ((200, ["jon smith", "", None]), (300, ["jon smith", " ", None])))
+    got = similar_names_within(*[spark.createDataFrame(side, "paper long, key string") for side in (left, right)], "paper", 90)
+    want = {(p, a, b, s) for p, a in left for q, b in right if p == q and a and b and (s := token_set_ratio(a, b)) >= 90}
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_close_names_share_a_signature():
     rng = random.Random(8)
     order = {}
